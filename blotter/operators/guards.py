@@ -1,0 +1,13 @@
+"""Size checks that decide between a broadcast plan and a shuffle plan."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def row_count_within(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows.
+
+    Counts at most ``limit + 1`` rows, so the check stays cheap on a large table.
+    """
+    return df.limit(limit + 1).count() <= limit
