@@ -35,7 +35,7 @@ def strict_date_regex(fmt: str) -> str:
 
 def strict_date(c: Column, fmt: str = "MM/dd/yyyy") -> Column:
     """Text to date when it has exactly the layout of ``fmt`` and is a real calendar date."""
-    return F.when(c.rlike(strict_date_regex(fmt)), F.try_to_date(c, F.lit(fmt)))
+    return F.when(c.rlike(strict_date_regex(fmt)), F.try_to_date(c, fmt))
 
 
 def parse_date(df: DataFrame, col: str, fmt: str = "MM/dd/yyyy") -> DataFrame:
