@@ -102,6 +102,10 @@ def shooting_map_clusters(spark, folder):
     return plan.map_clusters(plan.map_points(clean(spark, folder)))
 
 
+def shooting_marker_clusters(spark, folder):
+    return plan.marker_clusters(plan.map_points(clean(spark, folder)))
+
+
 # Reference SQL (DuckDB dialect) over a view named ``shooting_incidents``.
 
 def _nullify(expr: str, tokens) -> str:

@@ -181,3 +181,10 @@ def map_clusters(points: DataFrame, zooms=(10, 12, 14), cell_px: int = 64) -> Da
         F.avg("Latitude").alias("lat"),
         F.avg("Longitude").alias("lon"),
     )
+
+
+def marker_clusters(points: DataFrame, zooms=(10, 12, 14)) -> DataFrame:
+    """Distance-based marker clusters of the map points at each zoom (80-pixel radius)."""
+    from blotter.operators.geo import marker_clusters as cluster
+
+    return cluster(points, "Latitude", "Longitude", zooms=zooms)

@@ -3,8 +3,9 @@
 Durable state (written tables, stream checkpoints, saved models) must live in
 a folder every executor can reach. The cluster names that folder in
 ``spark.checkpoint.dir``; an application may also set one at runtime with
-``SparkContext.setCheckpointDir``. Nothing here falls back to a machine-local
-temporary folder.
+``SparkContext.setCheckpointDir``. Only a single-machine (``local``) session
+with neither setting gets a fresh temporary folder; on a cluster a missing
+setting is an error, never a silent machine-local folder.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     runtime = spark.sparkContext.getCheckpointDir()
     if runtime:
         return runtime.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is shared by every executor thread.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-shared-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder all executors can reach."

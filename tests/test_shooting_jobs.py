@@ -77,3 +77,54 @@ def test_cluster_counts_sum_to_points(spark, sf001):
     per_zoom = jobs.shooting_map_clusters(spark, sf001).groupBy("zoom").agg(F.sum("count")).collect()
     assert sorted(r[0] for r in per_zoom) == [10, 12, 14]
     assert all(r[1] == points for r in per_zoom)
+
+
+def _brute_marker_clusters(points, zoom, radius=80.0, block_radii=8):
+    """Plain-Python version of the two-stage clustering, for comparison."""
+    import math
+    from collections import defaultdict
+
+    w = 256 * 2 ** zoom
+    fine = radius / 4
+    cells = defaultdict(lambda: [0, 0.0, 0.0, 0.0, 0.0])
+    for lat, lon in points:
+        la = max(min(lat, 85.0511), -85.0511)
+        px = w * (lon + 180) / 360
+        py = w * (1 - math.asinh(math.tan(math.radians(la))) / math.pi) / 2
+        c = cells[(math.floor(px / fine), math.floor(py / fine))]
+        c[0] += 1
+        c[1] += lat
+        c[2] += lon
+        c[3] += px
+        c[4] += py
+    blocks = defaultdict(list)
+    for (fx, fy), (n, slat, slon, spx, spy) in cells.items():
+        key = (math.floor(fx * fine / (radius * block_radii)), math.floor(fy * fine / (radius * block_radii)))
+        blocks[key].append((n, spx / n, spy / n, slat, slon))
+    out = []
+    for key, members in blocks.items():
+        members.sort(key=lambda m: (-m[0], m[1], m[2]))
+        centres = []
+        for n, px, py, slat, slon in members:
+            best, best_d = None, radius * radius
+            for c in centres:
+                d = (c[0] - px) ** 2 + (c[1] - py) ** 2
+                if d <= best_d:
+                    best, best_d = c, d
+            if best is None:
+                best = [px, py, 0, 0.0, 0.0]
+                centres.append(best)
+            best[2] += n
+            best[3] += slat
+            best[4] += slon
+        out += [(key, c[2]) for c in centres]
+    return sorted(out)
+
+
+def test_marker_clusters_match_brute_force(spark, sf001):
+    points = [(r[0], r[1]) for r in jobs.shooting_map_points(spark, sf001).select("Latitude", "Longitude").collect()]
+    got = jobs.shooting_marker_clusters(spark, sf001).collect()
+    for zoom in (10, 12, 14):
+        mine = sorted(((r["block_x"], r["block_y"]), r["count"]) for r in got if r["zoom"] == zoom)
+        assert mine == _brute_marker_clusters(points, zoom)
+        assert sum(c for _, c in mine) == len(points)
