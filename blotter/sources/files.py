@@ -37,6 +37,14 @@ def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a table as a folder of CSV part files with a header, replacing earlier exports.
 
     Each task writes its own part file, so the export is as parallel as the
-    table; nothing is gathered into one file on one machine.
+    table; nothing is gathered into one file on one machine. Leading and
+    trailing spaces are kept (Spark trims them on write by default), so a
+    padded code such as ``'PBQS '`` survives the round trip.
     """
-    df.write.mode(mode).option("header", True).csv(path)
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
