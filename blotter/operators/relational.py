@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import resolve, resolve_all
+from blotter.session import ensure_checkpoint_dir, resolve, resolve_all
 
 # Largest number of distinct category values a pivot may turn into columns.
 # Spark's own pivot refuses more than 10,000 values for the same reason.
@@ -116,6 +116,11 @@ def dense_counts(
     so every ``row`` value meets every ``col`` value without a cross join. The
     pivot runs on a positional index so NULL and any text value stay distinct.
     """
+    if col_values is None:
+        # The counts feed two jobs (the value list, then the pivot); a checkpoint
+        # in the shared folder computes them once and cuts the lineage.
+        ensure_checkpoint_dir(counts.sparkSession)
+        counts = counts.checkpoint(eager=True)
     values = col_values if col_values is not None else checked_values(counts, col)
     if not values:
         return counts.select(row, col, value).limit(0)
@@ -141,6 +146,20 @@ def dense_counts(
     return wide.select(row, F.inline(cells))
 
 
+def pivot_counts(df: DataFrame, row: str, col: str, values: list | None = None) -> DataFrame:
+    """Wide cross-tab: one row per ``row`` value, one count column per ``col`` value, 0 when empty.
+
+    Pass ``values`` to fix the columns; otherwise they are the checked distinct
+    values of ``col`` (a NULL category becomes a column named ``null``).
+    """
+    r, c = resolve(df, row), resolve(df, col)
+    if values is None:
+        values = checked_values(df, c)
+    wide = df.groupBy(r).pivot(c, values).count()
+    value_cols = [x for x in wide.columns if x != r]
+    return wide.fillna(0, subset=value_cols)
+
+
 def fill_from_dimension(dim: DataFrame, counts: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Left-join counts onto a complete dimension and turn missing counts into 0.
 

@@ -1,9 +1,11 @@
 """Approximate aggregates built on small, mergeable sketches.
 
-All three run as ordinary Spark aggregates with map-side partial aggregation:
-each task folds its rows into one sketch per group, and only sketches cross the
-shuffle, so a group holding a third of the rows still ships one small sketch
-per task. The sketches are mergeable, so results for separate loads can be
+Distinct counts (HyperLogLog) and quantiles (KLL) are Spark's built-in sketch
+aggregates with map-side partial aggregation: each task folds its rows into
+one sketch per group and only sketches cross the shuffle, so a group holding a
+third of the rows still ships one small sketch per task. Frequent items use a
+Misra-Gries summary per partition (``mapInPandas``), and only the summaries
+are shuffled. All three are mergeable, so results for separate loads can be
 combined without rereading rows.
 """
 

@@ -36,6 +36,14 @@ def shared_folder(spark: SparkSession) -> str:
     )
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared folder; return that folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{folder}/rdd-checkpoints")
+    return folder
+
+
 def workspace(spark: SparkSession, source: str) -> str:
     """Folder under the shared folder that holds the outputs derived from ``source``.
 

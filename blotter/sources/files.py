@@ -16,7 +16,23 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read
     if name in RAW_TABLES:
         reader = reader.schema(RAW_TABLES[name])
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_narrow_scan(reader.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A file written as one row group is read by one task, which leaves the
+    other cores idle during row-wise cleaning and text scoring. Such a scan is
+    redistributed round-robin; filters and column pruning still reach the
+    scan below it. A scan with enough splits -- any large table -- is
+    returned unchanged, so no shuffle is added where parallelism is already
+    there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def csv_scan(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame:

@@ -18,6 +18,7 @@ not with the number of rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +49,19 @@ def read_stream(
     return reader.parquet(path)
 
 
-def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function writing each prepared batch as partition ``batch_id``."""
+def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame], files: int | None = None):
+    """A ``foreachBatch`` function writing each prepared batch as partition ``batch_id``.
+
+    ``files`` caps the files written per batch, for outputs known to be small
+    (a few rows per day or month), so the sink does not collect many tiny files.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        out = prepare(batch)
+        if files:
+            out = out.coalesce(files)
         (
-            prepare(batch)
-            .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            out.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)
@@ -64,9 +71,34 @@ def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame]):
     return write
 
 
-def run_to_completion(stream_writer) -> None:
-    """Process everything available now, then stop (a bounded run of an unbounded job)."""
-    query = stream_writer.trigger(availableNow=True).start()
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions, then restore the session setting.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when its checkpoint is created; later
+    restarts keep that number whatever the session says.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def run_to_completion(stream_writer, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop (a bounded run of an unbounded job).
+
+    The query runs on its own copy of the session settings taken at start, so
+    ``state_partitions`` only affects this query's (first) start.
+    """
+    with _state_partitions(spark, state_partitions if spark is not None else None):
+        query = stream_writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -150,7 +182,7 @@ def stop_arrest_deltas_stream(raw_stream: DataFrame, checkpoint: str, table: str
 
     run_to_completion(
         deltas.writeStream.outputMode("append")
-        .foreachBatch(batch_writer(table, prepare))
+        .foreachBatch(batch_writer(table, prepare, files=1))
         .option("checkpointLocation", checkpoint)
     )
 
@@ -180,12 +212,17 @@ def force_pairs_stream(incidents_stream: DataFrame, subjects_stream: DataFrame,
 
 # Daily stop counts by event date with a lateness bound -----------------------------------------
 
-def daily_stops_with_watermark_stream(raw_stream: DataFrame, checkpoint: str, table: str, lateness: str = "7 days") -> None:
+def daily_stops_with_watermark_stream(
+    raw_stream: DataFrame, checkpoint: str, table: str, lateness: str = "7 days", state_partitions: int | None = 4
+) -> None:
     """Stops per event day; rows arriving after the watermark has passed their day are dropped.
 
     The watermark trails the latest event time seen by ``lateness``; state for
     days behind it is evicted, so the state store holds only recent days.
-    Each micro-batch writes the updated day counts.
+    Each micro-batch writes the updated day counts. Rows are pre-aggregated per
+    day inside each task before the shuffle, and the live state is a handful
+    of days, so a few state partitions serve any input volume and keep the
+    fixed cost of each micro-batch low.
     """
     events = raw_stream.where(F.col("STOP_FRISK_DATE").isNotNull()).select(
         F.col("STOP_FRISK_DATE").cast("timestamp").alias("event_time")
@@ -198,8 +235,10 @@ def daily_stops_with_watermark_stream(raw_stream: DataFrame, checkpoint: str, ta
     )
     run_to_completion(
         counts.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(table, lambda b: b))
-        .option("checkpointLocation", checkpoint)
+        .foreachBatch(batch_writer(table, lambda b: b, files=1))
+        .option("checkpointLocation", checkpoint),
+        spark=raw_stream.sparkSession,
+        state_partitions=state_partitions,
     )
 
 

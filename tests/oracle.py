@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 
 import duckdb
 
@@ -42,17 +41,28 @@ def rows_of_df(df):
     return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _key(row):
+    return repr(tuple(round(v, 6) if isinstance(v, float) else v for v in row))
+
+
 def assert_same(df, folder: str, sql: str, ordered: bool = False):
-    """Same columns, and the same multiset (or sequence, if ``ordered``) of rows."""
+    """Same columns, and the same multiset (or sequence, if ``ordered``) of rows.
+
+    Floating-point values may differ in the last bits (sums in another order).
+    """
     names, expected = rows_of_sql(folder, sql)
     cols, actual = rows_of_df(df)
     assert list(cols) == list(names), (cols, names)
-    if ordered:
-        assert actual == expected
-    else:
-        missing = Counter(expected) - Counter(actual)
-        extra = Counter(actual) - Counter(expected)
-        assert not missing and not extra, (
-            f"{len(actual)} vs {len(expected)} rows; missing {list(missing.items())[:5]}; "
-            f"extra {list(extra.items())[:5]}"
-        )
+    assert len(actual) == len(expected), (len(actual), len(expected))
+    if not ordered:
+        actual, expected = sorted(actual, key=_key), sorted(expected, key=_key)
+    bad = [(a, e) for a, e in zip(actual, expected) if not _close(a, e)]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"

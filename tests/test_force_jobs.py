@@ -31,3 +31,16 @@ def test_force_job_matches_sql(spark, request, which, name, sql, ordered):
     folder = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, folder)
     assert_same(df, folder, sql, ordered=ordered)
+
+
+def test_wide_pivot_matches_long_form(spark, sf001):
+    from blotter.operators.relational import pivot_counts
+
+    pairs = jobs.merged_pairs(spark, sf001)
+    wide = pivot_counts(pairs, "ForceType", "BasisForEncounter").collect()
+    long = {(r[0], r[1]): r[2] for r in jobs.force_by_basis(spark, sf001).collect()}
+    for row in wide:
+        d = row.asDict()
+        t = d.pop("ForceType")
+        for basis, n in d.items():
+            assert long[(t, None if basis == "null" else basis)] == n
