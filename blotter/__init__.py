@@ -17,3 +17,12 @@ Layout:
 * ``streaming`` incremental versions of the loads and reports
 * ``jobs``      entry points taking (spark, folder of raw tables)
 """
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Spark tasks (pandas-backed operators, streaming
+# state) are shipped to the executors by value, so executors need no copy of
+# this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

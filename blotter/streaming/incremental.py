@@ -136,36 +136,46 @@ _VERSION_STATE = "ingested_at timestamp_ntz, counted boolean, month string"
 _DELTA_SCHEMA = "month string, delta long"
 
 
-def _latest_version_deltas(key, batches, state):
+def _latest_version_deltas(months):
     """Per stop: compare the newest arriving version with the stored one and emit count changes.
 
     A newer version retracts the old one (-1 in its month, if it was an
     arrest) and adds itself (+1, if it is an arrest). An older or equal
     version changes nothing, so arrival order never matters.
     """
+    import numpy as np
     import pandas as pd
 
-    newest = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.loc[pdf["ingested_at"].idxmax()]
-        if newest is None or top["ingested_at"] > newest["ingested_at"]:
-            newest = top
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and not newest["ingested_at"] > pd.Timestamp(old[0]):
-        return
-    out = []
-    if old is not None and old[1]:
-        out.append((old[2], -1))
-    counted = bool(newest["arrested"]) and newest["MONTH2"] in rules.MONTH_NAMES
-    if counted:
-        out.append((newest["MONTH2"], 1))
-    state.update((newest["ingested_at"].to_pydatetime(), counted, newest["MONTH2"]))
-    if out:
-        yield pd.DataFrame(out, columns=["month", "delta"])
+    valid = frozenset(months)
+
+    def update(key, batches, state):
+        newest = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            stamps = pdf["ingested_at"].to_numpy()
+            i = int(np.argmax(stamps))
+            if newest is None or stamps[i] > newest[0]:
+                newest = (stamps[i], bool(pdf["arrested"].iat[i]), pdf["MONTH2"].iat[i])
+        if newest is None:
+            return
+        stamp = pd.Timestamp(newest[0])
+        old = state.get if state.exists else None
+        if old is not None and not stamp > pd.Timestamp(old[0]):
+            return
+        months_out, deltas = [], []
+        if old is not None and old[1]:
+            months_out.append(old[2])
+            deltas.append(-1)
+        counted = newest[1] and newest[2] in valid
+        if counted:
+            months_out.append(newest[2])
+            deltas.append(1)
+        state.update((stamp.to_pydatetime(), counted, newest[2]))
+        if deltas:
+            yield pd.DataFrame({"month": months_out, "delta": deltas})
+
+    return update
 
 
 def stop_arrest_deltas_stream(raw_stream: DataFrame, checkpoint: str, table: str) -> None:
@@ -174,7 +184,7 @@ def stop_arrest_deltas_stream(raw_stream: DataFrame, checkpoint: str, table: str
         stop_plan.KEY, "ingested_at", "MONTH2", F.coalesce(stop_plan.arrested(), F.lit(False)).alias("arrested")
     )
     deltas = versions.groupBy(stop_plan.KEY).applyInPandasWithState(
-        _latest_version_deltas, _DELTA_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout
+        _latest_version_deltas(rules.MONTH_NAMES), _DELTA_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def prepare(batch: DataFrame) -> DataFrame:
