@@ -159,7 +159,9 @@ def map_points(clean: DataFrame) -> DataFrame:
     return clean.where(has_both).select(KEY, "Latitude", "Longitude", F.col("LOCATION_DESC").alias("label"))
 
 
-def map_clusters(points: DataFrame, zooms=(10, 12, 14), cell_px: int = 64) -> DataFrame:
+def map_clusters(
+    points: DataFrame, zooms=(10, 12, 14), cell_px: int = 64, lat: str = "Latitude", lon: str = "Longitude"
+) -> DataFrame:
     """Points grouped into square screen cells at each zoom, with counts and centroids.
 
     The zoom levels are generated per row, so one scan and one aggregate cover
@@ -167,19 +169,20 @@ def map_clusters(points: DataFrame, zooms=(10, 12, 14), cell_px: int = 64) -> Da
     """
     z = F.col("zoom")
     per_zoom = points.select(
-        "Latitude", "Longitude", F.explode(F.array(*[F.lit(int(v)) for v in zooms])).alias("zoom")
+        F.col(lat).alias("_lat"), F.col(lon).alias("_lon"),
+        F.explode(F.array(*[F.lit(int(v)) for v in zooms])).alias("zoom"),
     )
     cells = per_zoom.select(
         "zoom",
-        "Latitude",
-        "Longitude",
-        F.floor(pixel_x(F.col("Longitude"), z) / cell_px).cast("bigint").alias("cell_x"),
-        F.floor(pixel_y(F.col("Latitude"), z) / cell_px).cast("bigint").alias("cell_y"),
+        "_lat",
+        "_lon",
+        F.floor(pixel_x(F.col("_lon"), z) / cell_px).cast("bigint").alias("cell_x"),
+        F.floor(pixel_y(F.col("_lat"), z) / cell_px).cast("bigint").alias("cell_y"),
     )
     return cells.groupBy("zoom", "cell_x", "cell_y").agg(
         F.count(F.lit(1)).alias("count"),
-        F.avg("Latitude").alias("lat"),
-        F.avg("Longitude").alias("lon"),
+        F.avg("_lat").alias("lat"),
+        F.avg("_lon").alias("lon"),
     )
 
 
