@@ -114,9 +114,10 @@ def frequent_items(df: DataFrame, col: Column, support: float, error: float) ->
 
     capacity = math.ceil(1.0 / error)
     summaries = df.select(col.alias("item")).mapInPandas(_misra_gries(capacity), FREQUENT_SCHEMA)
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("weight").alias("weight"))
-    total = merged.where("is_total").agg(F.sum("weight")).scalar()
+    merged = summaries.where(~F.col("is_total")).groupBy("item").agg(F.sum("weight").alias("weight"))
+    # N is a plain count: a native scan of one column, not a second Python pass.
+    total = df.agg(F.count(col)).scalar()
     threshold = (F.lit(support) - F.lit(error)) * total
-    return merged.where(~F.col("is_total") & (F.col("weight") >= threshold)).select(
+    return merged.where(F.col("weight") >= threshold).select(
         F.col("item"), F.col("weight").cast("bigint").alias("count_est")
     )
