@@ -37,7 +37,7 @@ def placeholder_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over views named after the raw tables.
+# Expected-result SQL (DuckDB dialect) over views named after the raw tables.
 
 _BOROUGHS = "SELECT * FROM (VALUES " + ", ".join(f"('{b}')" for b in rules.BOROUGHS) + ") t(borough)"
 

@@ -119,7 +119,7 @@ def force_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return plan.by_month(_incidents(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns, over views named
+# Expected-result SQL (DuckDB dialect) stating what each job returns, over views named
 # after the raw tables. Tests compare the jobs with these.
 
 PATROL_BOROUGH_CASE = (

@@ -106,7 +106,7 @@ def shooting_marker_clusters(spark, folder):
     return plan.marker_clusters(plan.map_points(clean(spark, folder)))
 
 
-# Reference SQL (DuckDB dialect) over a view named ``shooting_incidents``.
+# Expected-result SQL (DuckDB dialect) over a view named ``shooting_incidents``.
 
 def _nullify(expr: str, tokens) -> str:
     quoted = ", ".join(f"'{t}'" for t in tokens)

@@ -116,7 +116,7 @@ def demeanor_sentiment(spark, folder):
     return scored.select("STOP_ID", "DEMEANOR_SENTIMENT")
 
 
-# Reference SQL (DuckDB dialect) over views named after the raw tables.
+# Expected-result SQL (DuckDB dialect) over views named after the raw tables.
 
 def _nullify(expr: str) -> str:
     quoted = ", ".join(f"'{t}'" for t in rules.STOP_PLACEHOLDERS)

@@ -60,7 +60,7 @@ def stops_stream_windowed_watermark(spark: SparkSession, arrivals: str, checkpoi
     return inc.latest_day_counts(spark.read.parquet(table))
 
 
-# Reference SQL (DuckDB dialect): the final state each stream converges to.
+# Expected-result SQL (DuckDB dialect): the final state each stream converges to.
 
 SHOOTINGS_DAILY_COUNTS_SQL = f"""
 SELECT OCCUR_DATE, count(*) AS victims, count(DISTINCT INCIDENT_KEY) AS incidents
