@@ -20,8 +20,13 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shootings_clean_load(spark: SparkSession, folder: str, load_id: str | None = None) -> DataFrame:
-    """Clean the raw records and append them to the clean shootings table as one load."""
+    """Clean the raw records and append them to the clean shootings table as one load.
+
+    The load id defaults to a fingerprint of the source file, so running the
+    same delivery again replaces its rows instead of appending them twice.
+    """
     target = f"{workspace(spark, folder)}/shootings_clean"
+    load_id = load_id or tables.source_fingerprint(spark, f"{folder.rstrip('/')}/shooting_incidents.parquet")
     return tables.append_batch(clean(spark, folder), target, load_id)
 
 

@@ -30,7 +30,12 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stops_clean_load(spark: SparkSession, folder: str, load_id: str | None = None) -> DataFrame:
-    """Clean every stop report version and append them to the clean stops table as one load."""
+    """Clean every stop report version and append them to the clean stops table as one load.
+
+    As for shootings, the default load id fingerprints the source file, so a
+    rerun of the same delivery does not duplicate rows.
+    """
+    load_id = load_id or tables.source_fingerprint(spark, f"{folder.rstrip('/')}/stop_reports.parquet")
     return tables.append_batch(clean(spark, folder), f"{workspace(spark, folder)}/stops_clean", load_id)
 
 

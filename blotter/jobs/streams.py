@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter import rules
 from blotter.jobs.force import FORCE_PAIRS_SQL
 from blotter.jobs.shootings import CLEAN_SHOOTINGS_SQL
-from blotter import rules
 from blotter.jobs.stops import CURRENT_STOPS_SQL
 from blotter.session import workspace
 from blotter.sources import schemas, tables
@@ -29,20 +29,26 @@ def _stream(spark: SparkSession, folder: str, name: str, schema: str) -> DataFra
     return inc.read_stream(spark, folder, schema, name_glob=f"{name}.parquet")
 
 
+def _sink(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows a stream has written so far (none yet if it has not written a batch)."""
+    if tables.exists(spark, table):
+        return spark.read.parquet(table)
+    return spark.createDataFrame([], schema)
+
+
 def shootings_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint, table = _paths(spark, folder, "shootings_daily")
     stream = _stream(spark, folder, "shooting_incidents", schemas.SHOOTING_INCIDENTS)
     inc.shootings_daily_stream(stream, checkpoint, table)
-    return inc.shootings_daily_counts(spark.read.parquet(table))
+    partials = _sink(spark, table, "OCCUR_DATE date, INCIDENT_KEY bigint, victims bigint, batch_id bigint")
+    return inc.shootings_daily_counts(partials)
 
 
 def stops_stream_arrests_by_month(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint, table = _paths(spark, folder, "stop_arrest_deltas")
     stream = _stream(spark, folder, "stop_reports", schemas.STOP_REPORTS)
     inc.stop_arrest_deltas_stream(stream, checkpoint, table)
-    if not tables.exists(spark, table):
-        return inc.arrests_by_month_from_deltas(spark.createDataFrame([], "month string, delta long"))
-    return inc.arrests_by_month_from_deltas(spark.read.parquet(table))
+    return inc.arrests_by_month_from_deltas(_sink(spark, table, "month string, delta bigint, batch_id bigint"))
 
 
 def force_stream_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +63,7 @@ def stops_stream_windowed_watermark(spark: SparkSession, arrivals: str, checkpoi
     """Daily stop counts from stop reports arriving as files under ``arrivals``, one file per trigger."""
     stream = inc.read_stream(spark, arrivals, schemas.STOP_REPORTS, max_files=1)
     inc.daily_stops_with_watermark_stream(stream, checkpoint, table)
-    return inc.latest_day_counts(spark.read.parquet(table))
+    return inc.latest_day_counts(_sink(spark, table, "event_date date, stops bigint, batch_id bigint"))
 
 
 # Expected-result SQL (DuckDB dialect): the final state each stream converges to.

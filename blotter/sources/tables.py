@@ -50,6 +50,20 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     return sorted(found)
 
 
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """A load id derived from a source's path, size and modification time.
+
+    Loading the same delivery twice gives the same id (so the load replaces
+    itself), while a new or rewritten delivery gets a new one.
+    """
+    import hashlib
+
+    fs, hpath, _ = _fs(spark, path)
+    status = fs.getFileStatus(hpath)
+    text = f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}"
+    return "L" + hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
 def current_version_path(spark: SparkSession, path: str) -> str | None:
     committed = [n for n, done in _versions(spark, path) if done]
     return f"{path}/v={committed[-1]}" if committed else None
@@ -81,7 +95,8 @@ def append_batch(df: DataFrame, path: str, load_id: str | None = None) -> DataFr
     replaces its partition instead of adding its rows a second time.
     """
     spark = df.sparkSession
-    load_id = load_id or uuid.uuid4().hex
+    # A letter first, so the partition value is never read back as a number.
+    load_id = load_id or f"L{uuid.uuid4().hex}"
     (
         df.withColumn(LOAD_ID, F.lit(load_id))
         .write.mode("overwrite")

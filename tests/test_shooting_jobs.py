@@ -128,3 +128,12 @@ def test_marker_clusters_match_brute_force(spark, sf001):
         mine = sorted(((r["block_x"], r["block_y"]), r["count"]) for r in got if r["zoom"] == zoom)
         assert mine == _brute_marker_clusters(points, zoom)
         assert sum(c for _, c in mine) == len(points)
+
+
+def test_rerunning_the_same_delivery_does_not_duplicate(spark, odd):
+    from blotter.session import workspace
+
+    jobs.shootings_clean_load(spark, odd)
+    jobs.shootings_clean_load(spark, odd)
+    stored = spark.read.parquet(f"{workspace(spark, odd)}/shootings_clean")
+    assert stored.count() == jobs.clean(spark, odd).count()
