@@ -53,13 +53,16 @@ def _sheet_part(zf: zipfile.ZipFile, sheet: int) -> str:
     raise ValueError(f"sheet {sheet} not found")
 
 
-def read_sheet(content: bytes, sheet: int = 0) -> list[list[object]]:
-    """Cell values of one sheet as rows of Python values (str, float, bool or None)."""
+def iter_sheet(content: bytes, sheet: int = 0):
+    """Cell values of one sheet, row by row, as lists of Python values (str, float, bool or None).
+
+    The sheet XML is parsed incrementally and each finished row is released,
+    so memory stays bounded by one row plus the shared-string table.
+    """
     zf = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in zf.namelist():
         shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{_NS}si")]
-    rows: list[list[object]] = []
     with zf.open(_sheet_part(zf, sheet)) as part:
         for _, elem in ET.iterparse(part):
             if elem.tag != f"{_NS}row":
@@ -83,9 +86,13 @@ def read_sheet(content: bytes, sheet: int = 0) -> list[list[object]]:
                 else:
                     values[idx] = float(v.text)
             width = max(values) + 1 if values else 0
-            rows.append([values.get(i) for i in range(width)])
+            yield [values.get(i) for i in range(width)]
             elem.clear()
-    return rows
+
+
+def read_sheet(content: bytes, sheet: int = 0) -> list[list[object]]:
+    """All rows of one sheet (see :func:`iter_sheet`)."""
+    return list(iter_sheet(content, sheet))
 
 
 def _convert(value, dtype):
@@ -115,33 +122,49 @@ def _convert(value, dtype):
     return value
 
 
-def _parser(schema: T.StructType, sheet: int):
+def _parser(schema: T.StructType, sheet: int, chunk_rows: int):
     import pandas as pd
 
     names = [f.name for f in schema.fields]
 
+    def frame(rows, positions):
+        cols = {}
+        for field, i in zip(schema.fields, positions):
+            cols[field.name] = [
+                _convert(r[i] if i is not None and i < len(r) else None, field.dataType) for r in rows
+            ]
+        return pd.DataFrame(cols, columns=names)
+
     def parse(batches):
         for pdf in batches:
             for content in pdf["content"]:
-                rows = read_sheet(bytes(content), sheet)
-                if not rows:
+                rows = iter_sheet(bytes(content), sheet)
+                header = next(rows, None)
+                if header is None:
                     continue
-                header = [str(h) if h is not None else None for h in rows[0]]
-                position = {h.lower(): i for i, h in enumerate(header) if h is not None}
-                cols = {}
-                for field in schema.fields:
-                    i = position.get(field.name.lower())
-                    cols[field.name] = [
-                        _convert(r[i] if i is not None and i < len(r) else None, field.dataType) for r in rows[1:]
-                    ]
-                yield pd.DataFrame(cols, columns=names)
+                position = {str(h).lower(): i for i, h in enumerate(header) if h is not None}
+                positions = [position.get(f.name.lower()) for f in schema.fields]
+                chunk = []
+                for row in rows:
+                    chunk.append(row)
+                    if len(chunk) >= chunk_rows:
+                        yield frame(chunk, positions)
+                        chunk = []
+                if chunk:
+                    yield frame(chunk, positions)
 
     return parse
 
 
-def workbook_scan(spark: SparkSession, path: str, schema: T.StructType | str, sheet: int = 0) -> DataFrame:
-    """All workbooks matching ``path`` (a file, folder or glob), first sheet by default, as one table."""
+def workbook_scan(
+    spark: SparkSession, path: str, schema: T.StructType | str, sheet: int = 0, chunk_rows: int = 10_000
+) -> DataFrame:
+    """All workbooks matching ``path`` (a file, folder or glob), first sheet by default, as one table.
+
+    Rows leave the parser in chunks of ``chunk_rows``, so a large sheet is
+    streamed to Spark rather than held whole in one task's memory.
+    """
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
     files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInPandas(_parser(schema, sheet), schema)
+    return files.mapInPandas(_parser(schema, sheet, chunk_rows), schema)

@@ -44,9 +44,11 @@ def test_workbook_scan_reads_cells_by_header(spark, tmp_path):
         _xlsx(tmp_path / f"book{i}.xlsx")
     df = workbook_scan(spark, str(tmp_path / "*.xlsx"), "STOP_ID bigint, MONTH2 string, STOP_FRISK_DATE date, MISSING string")
     rows = sorted(tuple(r) for r in df.collect())
-    assert rows == sorted(
-        [(7, "January", dt.date(2023, 1, 1), None), (8, "March", None, None), (9, None, None, None)] * 3
-    )
+    want = sorted([(7, "January", dt.date(2023, 1, 1), None), (8, "March", None, None), (9, None, None, None)] * 3)
+    assert rows == want
+    # Chunks of one row give the same table.
+    small = workbook_scan(spark, str(tmp_path / "*.xlsx"), df.schema, chunk_rows=1)
+    assert sorted(tuple(r) for r in small.collect()) == want
 
 
 def test_csv_round_trip_keeps_values_and_nulls(spark, sf001, tmp_path):
