@@ -178,8 +178,13 @@ def _latest_version_deltas(months):
     return update
 
 
-def stop_arrest_deltas_stream(raw_stream: DataFrame, checkpoint: str, table: str) -> None:
-    """Maintain per-month arrest count changes as stop versions arrive (state kept per stop)."""
+def stop_arrest_deltas_stream(raw_stream: DataFrame, checkpoint: str, table: str, published: str | None = None) -> None:
+    """Maintain per-month arrest count changes as stop versions arrive (state kept per stop).
+
+    Each micro-batch stores its per-month changes (at most a dozen rows) under
+    ``table``; with ``published`` it also writes the refreshed twelve-month
+    counts, summed from all stored changes, as that batch's snapshot.
+    """
     versions = stop_plan.clean_stops(raw_stream).select(
         stop_plan.KEY, "ingested_at", "MONTH2", F.coalesce(stop_plan.arrested(), F.lit(False)).alias("arrested")
     )
@@ -190,10 +195,16 @@ def stop_arrest_deltas_stream(raw_stream: DataFrame, checkpoint: str, table: str
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.groupBy("month").agg(F.sum("delta").alias("delta"))
 
+    write_deltas = batch_writer(table, prepare, files=1)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_deltas(batch, batch_id)
+        if published:
+            counts = arrests_by_month_from_deltas(batch.sparkSession.read.parquet(table))
+            batch_writer(published, lambda b: b, files=1)(counts, batch_id)
+
     run_to_completion(
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(batch_writer(table, prepare, files=1))
-        .option("checkpointLocation", checkpoint)
+        deltas.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     )
 
 
@@ -207,14 +218,57 @@ def arrests_by_month_from_deltas(deltas: DataFrame) -> DataFrame:
 
 # Incident-subject pairs from two streams ---------------------------------------------------------
 
-def force_pairs_stream(incidents_stream: DataFrame, subjects_stream: DataFrame, checkpoint: str, table: str) -> None:
+def force_pairs_stream(
+    incidents_stream: DataFrame,
+    subjects_stream: DataFrame,
+    checkpoint: str,
+    table: str,
+    max_lag: str | None = None,
+) -> None:
     """Join arriving incidents and subjects; each pair is emitted once, whichever side came first.
 
-    Either side may arrive arbitrarily late, so the join keeps both sides in
-    its state store (checkpointed) with no watermark; the file sink commits
-    pairs exactly once.
+    By default either side may arrive arbitrarily late, so the join keeps both
+    sides in its state store (checkpointed) with no watermark. With
+    ``max_lag`` (e.g. ``"90 days"``) the two sides of a pair are assumed to
+    arrive within that time of each other: both get a watermark on their
+    arrival time and the join a matching time range, so Spark can evict state
+    older than the bound. The file sink commits pairs exactly once.
     """
-    pairs = force_plan.merge_force(incidents_stream, subjects_stream)
+    if max_lag is None:
+        pairs = force_plan.merge_force(incidents_stream, subjects_stream)
+    else:
+        key = force_plan.KEY
+        # Watermarks need a zoned timestamp; arrival times are local wall-clock.
+        left = (
+            force_plan.clean_incidents(incidents_stream)
+            .withColumn("_inc_at", F.col("ingested_at").cast("timestamp"))
+            .drop("ingested_at")
+            .withWatermark("_inc_at", max_lag)
+            .alias("i")
+        )
+        right = (
+            force_plan.clean_subjects(subjects_stream)
+            .withColumn("_sub_at", F.col("ingested_at").cast("timestamp"))
+            .drop("ingested_at")
+            .withWatermark("_sub_at", max_lag)
+            .withColumnRenamed(key, "_sub_key")
+            .alias("s")
+        )
+        lag = F.expr(f"INTERVAL {max_lag}")
+        cond = (
+            (F.col(f"i.{key}") == F.col("s._sub_key"))
+            & (F.col("s._sub_at") >= F.col("i._inc_at") - lag)
+            & (F.col("s._sub_at") <= F.col("i._inc_at") + lag)
+        )
+        joined = left.join(right, cond, "inner")
+        batch_pairs = force_plan.merge_force(
+            incidents_stream.sparkSession.createDataFrame([], incidents_stream.schema),
+            subjects_stream.sparkSession.createDataFrame([], subjects_stream.schema),
+        )
+        pairs = joined.select(
+            *[F.col(f"i.{c}") for c in batch_pairs.columns if c in left.columns],
+            *[F.col(f"s.{c}") for c in batch_pairs.columns if c in right.columns and c != key],
+        )
     run_to_completion(
         pairs.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
     )

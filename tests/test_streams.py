@@ -76,3 +76,24 @@ def test_watermark_drops_rows_later_than_seven_days(spark, tmp_path):
     out = jobs.stops_stream_windowed_watermark(spark, f"{src}/*/*.parquet", str(tmp_path / "ck"), str(tmp_path / "t"))
     got = {r["event_date"].day: r["stops"] for r in out.collect()}
     assert got == {20: 1, 21: 1, 15: 1}
+
+
+def test_bounded_lag_join_matches_unbounded_when_the_bound_covers_all_arrivals(spark, odd, tmp_path):
+    from blotter.sources.schemas import FORCE_INCIDENTS, FORCE_SUBJECTS
+    from blotter.streaming import incremental as inc
+
+    incidents = inc.read_stream(spark, odd, FORCE_INCIDENTS, name_glob="force_incidents.parquet")
+    subjects = inc.read_stream(spark, odd, FORCE_SUBJECTS, name_glob="force_subjects.parquet")
+    inc.force_pairs_stream(incidents, subjects, str(tmp_path / "ck"), str(tmp_path / "t"), max_lag="3650 days")
+    assert_same(spark.read.parquet(str(tmp_path / "t")), odd, jobs.FORCE_STREAM_PAIRS_SQL)
+
+
+def test_arrest_counts_are_published_per_batch(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from blotter.session import workspace
+
+    final = {r["month"]: r["count"] for r in jobs.stops_stream_arrests_by_month(spark, sf001).collect()}
+    published = spark.read.parquet(f"{workspace(spark, sf001)}/streams/stop_arrest_deltas/published")
+    last = published.where(F.col("batch_id") == published.agg(F.max("batch_id")).first()[0])
+    assert {r["month"]: r["count"] for r in last.collect()} == final
