@@ -6,6 +6,11 @@ each operator adds one projection however many columns it touches. Column
 names are resolved case-insensitively because the source files spell the same
 column in several cases. All casts are lenient (``try_*``) so that the jobs
 give the same answer whether or not the session runs in ANSI mode.
+
+Rules that touch many columns (placeholders, recodes, flags) are compiled
+into one SQL ``CASE`` expression per column: a single call into the JVM per
+column, where building the same expression from Column objects costs one call
+per literal and made plan construction for a 60-column table take seconds.
 """
 
 from __future__ import annotations
@@ -20,6 +25,23 @@ from pyspark.sql import types as T
 from blotter.session import resolve, resolve_all, resolve_present
 
 
+def sql_name(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str | None) -> str:
+    """A string literal (or a typed NULL) for a SQL expression."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _null_if_in(name: str, values) -> str:
+    listed = ", ".join(sql_text(v) for v in values)
+    return f"CASE WHEN {sql_name(name)} IN ({listed}) THEN NULL ELSE {sql_name(name)} END"
+
+
 def strict_date_regex(fmt: str) -> str:
     """Regex that accepts exactly the digit layout of a numeric date pattern.
 
@@ -71,11 +93,11 @@ def nullify_sentinels(df: DataFrame, tokens: Iterable[str], exclude: Iterable[st
     for field in df.schema.fields:
         if field.name.lower() in skip:
             continue
-        c = F.col(field.name)
         if isinstance(field.dataType, T.StringType):
-            changes[field.name] = F.when(~c.isin(*tokens), c)
+            changes[field.name] = F.expr(_null_if_in(field.name, tokens))
         elif nan_too and isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            changes[field.name] = F.when(~F.isnan(c), c)
+            q = sql_name(field.name)
+            changes[field.name] = F.expr(f"CASE WHEN isnan({q}) THEN NULL ELSE {q} END")
     return df.withColumns(changes) if changes else df
 
 
@@ -84,32 +106,31 @@ def nullify_values(df: DataFrame, codes: Mapping[str, Iterable[str]]) -> DataFra
     changes = {}
     for col, values in codes.items():
         name = resolve(df, col)
-        c = F.col(name)
-        changes[name] = F.when(~c.isin(*tuple(values)), c)
+        changes[name] = F.expr(_null_if_in(name, tuple(values)))
     return df.withColumns(changes)
 
 
-def recode_column(c: Column, mapping: Mapping[str, str | None]) -> Column:
+def recode_sql(name: str, mapping: Mapping[str, str | None]) -> str:
     """One CASE expression mapping whole values; unmapped values pass through.
 
     Every key is compared with the original value, so mappings never chain.
     """
-    expr = None
-    for key, value in mapping.items():
-        target = F.lit(value).cast("string")
-        expr = F.when(c == key, target) if expr is None else expr.when(c == key, target)
-    return c if expr is None else expr.otherwise(c)
+    if not mapping:
+        return sql_name(name)
+    whens = " ".join(f"WHEN {sql_text(k)} THEN {sql_text(v)}" for k, v in mapping.items())
+    return f"CASE {sql_name(name)} {whens} ELSE {sql_name(name)} END"
 
 
 def recode(df: DataFrame, cols: Iterable[str], mapping: Mapping[str, str | None]) -> DataFrame:
     """Apply a value mapping to several columns in one projection (race, sex, borough)."""
     names = resolve_all(df, cols)
-    return df.withColumns({n: recode_column(F.col(n), mapping) for n in names})
+    return df.withColumns({n: F.expr(recode_sql(n, mapping)) for n in names})
 
 
-def flag_value(c: Column) -> Column:
+def flag_sql(name: str) -> str:
     """``Y`` is 1; ``N`` or NULL is 0; anything else is NULL."""
-    return F.when(c == "Y", F.lit(1)).when(c.isNull() | (c == "N"), F.lit(0)).cast("int")
+    q = sql_name(name)
+    return f"CAST(CASE WHEN {q} = 'Y' THEN 1 WHEN {q} IS NULL OR {q} = 'N' THEN 0 END AS INT)"
 
 
 def normalize_flags(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -119,11 +140,8 @@ def normalize_flags(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     run on its own output.
     """
     names = resolve_present(df, cols)
-    changes = {
-        n: flag_value(F.col(n))
-        for n in names
-        if isinstance(df.schema[n].dataType, T.StringType)
-    }
+    schema = df.schema
+    changes = {n: F.expr(flag_sql(n)) for n in names if isinstance(schema[n].dataType, T.StringType)}
     return df.withColumns(changes) if changes else df
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter import rules
-from blotter.functions.cleaning import normalize_flags, nullify_sentinels, recode
+from blotter.functions.cleaning import normalize_flags, nullify_sentinels, recode, sql_name
 from blotter.operators.relational import (
     count_by,
     count_by_month,
@@ -152,11 +152,11 @@ def flag_totals(clean: DataFrame) -> DataFrame:
     """Rows with 1, 0 and NULL for each of the 33 flags, from one aggregate over the table."""
     aggs = []
     for f in rules.STOP_FLAGS:
-        c = F.col(f)
+        q = sql_name(f)
         aggs += [
-            F.count(F.when(c == 1, 1)).alias(f"{f}__1"),
-            F.count(F.when(c == 0, 1)).alias(f"{f}__0"),
-            F.count(F.when(c.isNull(), 1)).alias(f"{f}__null"),
+            F.expr(f"count(CASE WHEN {q} = 1 THEN 1 END)").alias(f"{f}__1"),
+            F.expr(f"count(CASE WHEN {q} = 0 THEN 1 END)").alias(f"{f}__0"),
+            F.expr(f"count(CASE WHEN {q} IS NULL THEN 1 END)").alias(f"{f}__null"),
         ]
     wide = clean.agg(*aggs)
     cells = F.array(
