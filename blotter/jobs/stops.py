@@ -280,3 +280,50 @@ FROM (VALUES ('SUSPECT_RACE_DESCRIPTION'), ('SUSPECT_SEX')) k(column_name) LEFT
 """
 
 SENTIMENT_LEXICON_WORDS_SQL = "SELECT word, weight FROM sentiment_lexicon"
+
+
+def _scored_text_sql(source: str, text: str, keep: dict[str, str]) -> str:
+    """Rows of ``source`` with ``_n`` matched lexicon words and their signed sum ``_s``.
+
+    ``keep`` maps output names to expressions over ``source`` carried along.
+    """
+    negations = ", ".join(f"'{w}'" for w in rules.NEGATION_WORDS)
+    carried = ", ".join(f"{expr} AS {name}" for name, expr in keep.items())
+    names = ", ".join(keep)
+    return f"""
+WITH lex AS (SELECT map(list(word), list(weight)) AS m FROM sentiment_lexicon),
+k AS (SELECT {carried}, {text} AS _text, regexp_extract_all(lower({text}), '\\p{{L}}+') AS toks, lex.m AS m
+      FROM ({source}) src CROSS JOIN lex),
+w AS (SELECT *, list_filter(list_transform(toks, lambda x, i:
+        m[x] * CASE WHEN i > 1 AND toks[i - 1] IN ({negations}) THEN -1 ELSE 1 END), lambda y: y IS NOT NULL) AS ws
+      FROM k)
+SELECT {names}, _text, CAST(len(ws) AS INT) AS _n, CAST(coalesce(list_sum(ws), 0) AS BIGINT) AS _s FROM w
+"""
+
+
+def _score_sql(text: str = "_text") -> str:
+    return (
+        f"CAST(CASE WHEN {text} IS NULL OR {text} = '' THEN 3 WHEN _n = 0 THEN 5 "
+        f"ELSE (_s + 100 * _n) // (20 * _n) END AS INT)"
+    )
+
+
+DEMEANOR_POLARITY_SQL = f"""
+SELECT _text AS text, _n AS matches,
+       CASE WHEN _n = 0 THEN 0.0 ELSE CAST(_s AS DOUBLE) / (100.0 * _n) END AS polarity
+FROM ({_scored_text_sql(
+    f"SELECT DISTINCT DEMEANOR_OF_PERSON_STOPPED FROM {_CLEAN} WHERE DEMEANOR_OF_PERSON_STOPPED IS NOT NULL",
+    "DEMEANOR_OF_PERSON_STOPPED", {"_one": "1"})}) s
+"""
+
+DEMEANOR_SENTIMENT_SQL = f"""
+SELECT STOP_ID, {_score_sql()} AS DEMEANOR_SENTIMENT
+FROM ({_scored_text_sql(f"SELECT * FROM {_CLEAN}", "DEMEANOR_OF_PERSON_STOPPED", {"STOP_ID": "STOP_ID"})}) s
+"""
+
+STOPS_SENTIMENT_BY_ARREST_SQL = f"""
+SELECT CAST(arrested AS INT) AS arrested, {_score_sql()} AS score, count(*) AS stops
+FROM ({_scored_text_sql(f"SELECT * FROM {_CURRENT}", "DEMEANOR_OF_PERSON_STOPPED",
+                        {"arrested": "CASE WHEN SUSPECT_ARRESTED_FLAG = 'Y' THEN 1 ELSE 0 END"})}) s
+GROUP BY 1, 2
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter import rules
-from blotter.functions.cleaning import normalize_flags, nullify_sentinels, recode, sql_name
+from blotter.functions.cleaning import indicator, normalize_flags, nullify_sentinels, recode, sql_name
 from blotter.operators.relational import (
     count_by,
     count_by_month,
@@ -145,7 +145,8 @@ def by_weekday_hour(current: DataFrame) -> DataFrame:
 
 def sentiment_by_arrest(current: DataFrame, lexicon: DataFrame) -> DataFrame:
     scored = sentiment_score(current, "DEMEANOR_OF_PERSON_STOPPED", lexicon, "score")
-    return scored.groupBy(arrested().cast("int").alias("arrested"), "score").agg(F.count(F.lit(1)).alias("stops"))
+    flag = indicator(F.col("SUSPECT_ARRESTED_FLAG")).alias("arrested")
+    return scored.groupBy(flag, "score").agg(F.count(F.lit(1)).alias("stops"))
 
 
 def flag_totals(clean: DataFrame) -> DataFrame:

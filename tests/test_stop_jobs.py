@@ -23,6 +23,9 @@ CASES = [
     ("stops_flag_totals", jobs.STOPS_FLAG_TOTALS_SQL, False),
     ("stops_arrival_delay", jobs.STOPS_ARRIVAL_DELAY_SQL, False),
     ("stop_category_modes", jobs.STOP_CATEGORY_MODES_SQL, False),
+    ("demeanor_polarity", jobs.DEMEANOR_POLARITY_SQL, False),
+    ("demeanor_sentiment", jobs.DEMEANOR_SENTIMENT_SQL, False),
+    ("stops_sentiment_by_arrest", jobs.STOPS_SENTIMENT_BY_ARREST_SQL, False),
 ]
 
 
