@@ -92,8 +92,8 @@ def frequency_profile(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 def checked_values(df: DataFrame, col: str, limit: int = MAX_PIVOT_VALUES) -> list:
     """Distinct values of a category column, sorted, refusing more than ``limit``.
 
-    This is the only place a list reaches the driver, and its size is checked
-    before it is used to shape a plan.
+    The list reaches Spark's driver only after its size is checked, and is
+    used to shape a plan (pivot columns), never to carry data.
     """
     rows = df.select(col).distinct().limit(limit + 1).collect()
     if len(rows) > limit:
