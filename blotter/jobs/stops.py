@@ -39,6 +39,21 @@ def stops_clean_load(spark: SparkSession, folder: str, load_id: str | None = Non
     return tables.append_batch(clean(spark, folder), f"{workspace(spark, folder)}/stops_clean", load_id)
 
 
+def stops_workbook_load(spark: SparkSession, workbooks: str, target: str, load_id: str | None = None) -> DataFrame:
+    """Load stop reports delivered as ``.xlsx`` workbooks, clean them and append them to ``target``.
+
+    The workbooks (a file, folder or glob) are parsed in parallel on the
+    executors with the declared stop schema; the load id defaults to a
+    fingerprint of the delivery, so loading it again replaces its rows.
+    """
+    from blotter.sources.schemas import STOP_REPORTS
+    from blotter.sources.workbook import workbook_scan
+
+    raw = workbook_scan(spark, workbooks, STOP_REPORTS)
+    load_id = load_id or tables.source_fingerprint(spark, workbooks.split("*", 1)[0].rstrip("/"))
+    return tables.append_batch(plan.clean_stops(raw), target, load_id)
+
+
 def stops_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Merge cleaned stop versions into the current stops table, newest version per stop."""
     target = f"{workspace(spark, folder)}/stops_current"

@@ -84,3 +84,51 @@ def test_append_batch_is_idempotent_per_load(spark, tmp_path):
 def test_jdbc_write_requires_an_explicit_mode(spark):
     with pytest.raises(ValueError):
         jdbc_write(spark.range(1), "jdbc:none", "t", {}, mode="ignore")
+
+
+def _cell(ref, value):
+    if value is None:
+        return ""
+    if isinstance(value, (int, float)):
+        return f'<c r="{ref}"><v>{value}</v></c>'
+    return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
+
+
+def test_stop_workbooks_load_cleaned(spark, tmp_path):
+    from blotter.jobs.stops import stops_workbook_load
+
+    def col_ref(i):
+        name = ""
+        i += 1
+        while i:
+            i, r = divmod(i - 1, 26)
+            name = chr(65 + r) + name
+        return name
+
+    header = ["STOP_ID", "STOP_FRISK_DATE", "MONTH2", "SUSPECT_RACE_DESCRIPTION",
+              "STOP_LOCATION_PATROL_BORO_NAME", "FRISKED_FLAG", "SUSPECT_ARRESTED_FLAG"]
+    # Made-up stop rows: a race spelling to unify, a patrol code, a placeholder flag.
+    rows = [[1, 44927, "January", "ASIAN/PAC.ISL", "PBMS", "Y", "N"],
+            [2, 44958, "February", "(null)", "STATEN IS", "(null)", "Y"]]
+    xml_rows = []
+    for r, values in enumerate([header] + rows, start=1):
+        cells = "".join(_cell(f"{col_ref(i)}{r}", v) for i, v in enumerate(values))
+        xml_rows.append(f'<row r="{r}">{cells}</row>')
+    sheet = ('<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="http://schemas.openxmlformats.org/'
+             'spreadsheetml/2006/main"><sheetData>' + "".join(xml_rows) + "</sheetData></worksheet>")
+    book = tmp_path / "books"
+    book.mkdir()
+    with zipfile.ZipFile(book / "stops.xlsx", "w") as z:
+        z.writestr("xl/workbook.xml", _WORKBOOK)
+        z.writestr("xl/_rels/workbook.xml.rels", _RELS)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    target = str(tmp_path / "clean")
+    out = stops_workbook_load(spark, str(book / "*.xlsx"), target)
+    got = {r["STOP_ID"]: r for r in out.collect()}
+    assert got[1]["SUSPECT_RACE_DESCRIPTION"] == "ASIAN/PACIFIC ISLANDER"
+    assert got[1]["STOP_LOCATION_PATROL_BORO_NAME"] == "MANHATTAN" and got[1]["FRISKED_FLAG"] == 1
+    assert got[1]["STOP_FRISK_DATE"] == dt.date(2023, 1, 1)
+    assert got[2]["SUSPECT_RACE_DESCRIPTION"] is None and got[2]["FRISKED_FLAG"] == 0
+    assert got[2]["STOP_LOCATION_PATROL_BORO_NAME"] == "STATEN ISLAND"
+    stops_workbook_load(spark, str(book / "*.xlsx"), target)
+    assert spark.read.parquet(target).count() == 2
