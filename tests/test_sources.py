@@ -132,3 +132,14 @@ def test_stop_workbooks_load_cleaned(spark, tmp_path):
     assert got[2]["STOP_LOCATION_PATROL_BORO_NAME"] == "STATEN ISLAND"
     stops_workbook_load(spark, str(book / "*.xlsx"), target)
     assert spark.read.parquet(target).count() == 2
+
+
+def test_fingerprint_follows_the_delivery(spark, tmp_path):
+    import os
+
+    path = tmp_path / "delivery.parquet"
+    spark.range(3).coalesce(1).write.parquet(str(path))
+    first = tables.source_fingerprint(spark, str(path))
+    assert tables.source_fingerprint(spark, str(path)) == first
+    os.utime(path, (1_600_000_000, 1_600_000_000))
+    assert tables.source_fingerprint(spark, str(path)) != first
