@@ -140,3 +140,27 @@ def test_pixel_projection_matches_formula(spark):
     w = 256 * 2 ** 10
     assert math.isclose(row["x"], w * (-74.0 + 180) / 360)
     assert math.isclose(row["y"], w * (1 - math.asinh(math.tan(math.radians(40.7))) / math.pi) / 2)
+
+
+def test_frequency_profile_counts_every_column_in_one_pass(spark):
+    df = spark.createDataFrame([("a", 1), ("a", None), (None, 1)], "x string, y int")
+    got = {(x["column_name"], x["value"]): x["count"] for x in r.frequency_profile(df, ["x", "y"]).collect()}
+    assert got == {("x", "a"): 2, ("x", None): 1, ("y", "1"): 2, ("y", None): 1}
+
+
+def test_sorts_and_first_rows(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 2), (None, 2), ("c", 5)], "k string, count bigint")
+    assert [x["k"] for x in r.sort_by_count(df, "k", descending=False).collect()] == [None, "a", "b", "c"]
+    assert [x["k"] for x in r.sort_by_count(df, "k", descending=True).collect()] == ["c", None, "a", "b"]
+    assert [x["k"] for x in r.first_rows(df, 2, F.col("count").desc(), F.col("k")).collect()] == ["c", None]
+
+
+def test_distinct_values_keep_null_and_case(spark):
+    df = spark.createDataFrame([("A",), ("a",), (None,), ("A",)], "v string")
+    assert sorted(r.distinct_values(df, "V").collect(), key=repr) == sorted([("A",), ("a",), (None,)], key=repr)
+
+
+def test_wide_pivot_names_a_null_column(spark):
+    df = spark.createDataFrame([("t", None), ("t", "x"), ("u", "x")], "r string, c string")
+    rows = {x["r"]: x.asDict() for x in r.pivot_counts(df, "r", "c").collect()}
+    assert rows["t"]["null"] == 1 and rows["t"]["x"] == 1 and rows["u"]["null"] == 0
