@@ -19,19 +19,26 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread_narrow_scan(reader.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
+# Scans with fewer splits than this (about 2 GB at the default 128 MB split
+# size) may be spread; anything larger already has useful parallelism, and
+# spreading it would shuffle a large table for little gain.
+MAX_SPREAD_SPLITS = 16
+
+
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a scan that yields only a few splits over more cores.
 
     A file written as one row group is read by one task, which leaves the
     other cores idle during row-wise cleaning and text scoring. Such a scan is
     redistributed round-robin; filters and column pruning still reach the
-    scan below it. A scan with enough splits -- any large table -- is
-    returned unchanged, so no shuffle is added where parallelism is already
-    there.
+    scan below it. Only scans with fewer than ``MAX_SPREAD_SPLITS`` splits
+    (and fewer than the cores) are spread, so the extra shuffle stays small on
+    any cluster and large tables are returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits < min(cores, MAX_SPREAD_SPLITS):
+        return df.repartition(min(cores, MAX_SPREAD_SPLITS * 4))
     return df
 
 
