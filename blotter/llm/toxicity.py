@@ -46,10 +46,15 @@ CLOSING_SIGN = 1.0
 ALPHABET = 28
 
 LETTERS = re.compile(r"[^\W\d_]+")
-SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*][^\W_]){2,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)[a-z](?: [a-z]){2,}(?!\S)")
+SINGLE_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyz")
+CLOSING_SIGNS = ".,;:!?\"')"
 REPEATED = re.compile(r"([^\W\d_])\1{2,}")
 PREFIXES = range(3, 9)
 
+# The longest token that is taken for a disguised word.
+MAX_DISGUISED = 40
+
 # Tokens whose weights a task remembers, which bounds its memory.
 KEPT_TOKENS = 300_000
 
@@ -122,28 +127,36 @@ def restore(token: str, model: np.ndarray) -> str:
     return min(best.values())[1].strip()
 
 
-def _suspicious(token: str) -> bool:
+def _disguised(token: str) -> bool:
+    """Whether a token mixes letters with signs that may stand for letters, or sets its letters apart."""
     letters = sum(map(str.isalpha, token))
-    return 0 < letters < len(token) <= 40 and any(c in DISGUISES for c in token) or bool(REPEATED.search(token))
+    mixed = any(c in DISGUISES for c in token) or not token[1].isalnum() and letters > 2
+    return 0 < letters < len(token) <= MAX_DISGUISED and mixed
 
 
 def _tokens(text: str) -> set[str]:
     """Distinct lower-case tokens of a text; letters set apart one by one also count as one token."""
     text = text.lower()
     tokens = set(text.split())
-    if sum(len(t) == 1 for t in tokens) > 1 or any(len(t) > 4 and not t[1].isalnum() for t in tokens):
-        tokens.update(re.sub(r"[ .\-_*]", "", found[0]) for found in SPACED.finditer(text))
+    if len(SINGLE_LETTERS & tokens) > 1:
+        tokens.update(found[0].replace(" ", "") for found in SPACED.finditer(text))
     return tokens
 
 
-def _features(token: str, model: np.ndarray) -> set[str]:
-    """The words of a token and their beginnings, as written and as restored."""
-    written = [token, restore(token, model)] if not token.isalpha() and _suspicious(token) or REPEATED.search(token) else [token]
-    found = set()
-    for word in (w for form in written for w in LETTERS.findall(form)):
-        found.add(f"={word}")
-        found.update(word[:n] for n in PREFIXES if n < len(word))
-    return found
+def _words(token: str, model: np.ndarray) -> list[str]:
+    """The words of a lower-case token, as written and, where it looks disguised, as restored."""
+    plain = token.rstrip(CLOSING_SIGNS)
+    if plain.isalpha():
+        return [plain, *restore(plain, model).split()] if REPEATED.search(plain) else [plain]
+    if len(plain) > 3 and plain[-1] == plain[-2] == plain[-3]:
+        plain = plain.rstrip(plain[-1])
+    written = LETTERS.findall(plain)
+    return written + restore(plain, model).split() if len(plain) > 1 and _disguised(plain) else written
+
+
+def _markers(word: str) -> list[str]:
+    """The word itself and its beginnings, as names of markers."""
+    return [f"={word}", *(word[:n] for n in PREFIXES if n < len(word))]
 
 
 @dataclass
@@ -157,12 +170,19 @@ class ToxicityModel:
 
     def strongest(self, texts: pd.Series) -> np.ndarray:
         """The log-odds of each text's strongest marker; 0 without any."""
+        shortest = min(PREFIXES)
+        beginnings = {marker.lstrip("=")[:shortest] for marker in self.markers}
+
+        def weigh(token: str) -> float:
+            words = [w for w in _words(token, self.characters) if w[:shortest] in beginnings]
+            return max((self.markers.get(m, 0.0) for w in words for m in _markers(w)), default=0.0)
+
         weights: dict[str, float] = {}
         found = np.zeros(len(texts))
         for row, text in enumerate(texts):
             tokens = _tokens(text) if text else ()
             for token in [t for t in tokens if t not in weights]:
-                weights[token] = max((self.markers.get(f, 0.0) for f in _features(token, self.characters)), default=0.0)
+                weights[token] = weigh(token)
             found[row] = max(map(weights.__getitem__, tokens), default=0.0)
             if len(weights) > KEPT_TOKENS:
                 weights.clear()
@@ -204,8 +224,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, labe
         seen = (Counter(), Counter())
         for batch in batches:
             for value, toxic in zip(batch["text"], batch["toxic"]):
-                found = set().union(*(_features(t, characters) for t in _tokens(value or "")))
-                seen[toxic].update([*found, ""])
+                words = {w for token in _tokens(value or "") for w in _words(token, characters)}
+                seen[toxic].update({m for w in words for m in _markers(w)} | {""})
         names = list(seen[0] | seen[1])
         for start in range(0, len(names), 50_000):
             part = names[start : start + 50_000]
