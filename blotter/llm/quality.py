@@ -32,7 +32,7 @@ def text_statistics(docs: DataFrame, text: str) -> DataFrame:
     blank texts have 0 everywhere. Time grows with a text's length, not its square.
     """
     kept = [f"`{c}`" for c in docs.columns]
-    bare = docs.withColumn("_bare", F.expr(f"trim(BOTH ' \\t\\n\\u000B\\f\\r' FROM coalesce({text}, ''))"))
+    bare = docs.withColumn("_bare", F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r")))
     words = bare.withColumn("_words", F.expr(f"if(_bare = '', array(), split(_bare, r'{WHITESPACE}+'))")).drop("_bare")
     # The low bits of each window's hash hold its place, so sorting brings equal windows together.
     sized = words.withColumn("_place", F.expr("shiftleft(1L, length(bin(size(_words))))"))
