@@ -25,8 +25,12 @@ def _paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
 
 
 def _stream(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """The raw table ``<folder>/<name>.parquet`` read as a stream of arriving files."""
-    return inc.read_stream(spark, folder, schema, name_glob=f"{name}.parquet")
+    """The raw table ``<folder>/<name>.parquet`` read as a stream of arriving files.
+
+    The table may be one file or a folder of part files. As a pattern, its path
+    stands for either; a stream can't start from the plain path of a file.
+    """
+    return inc.read_stream(spark, f"{folder.rstrip('/')}/{{{name}}}.parquet", schema)
 
 
 def _sink(spark: SparkSession, table: str, schema: str) -> DataFrame:

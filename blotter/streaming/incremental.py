@@ -33,19 +33,14 @@ from blotter.plans import stops as stop_plan
 BATCH = "batch_id"
 
 
-def read_stream(
-    spark: SparkSession, path: str, schema: str, max_files: int | None = None, name_glob: str | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """A Parquet file stream over the folder (or glob) ``path`` with a declared schema.
 
-    ``name_glob`` restricts the stream to matching file names, e.g. one table
-    among several in a folder; ``max_files`` bounds the files per micro-batch.
+    ``max_files`` bounds the files per micro-batch.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(path)
 
 
@@ -223,52 +218,14 @@ def force_pairs_stream(
     subjects_stream: DataFrame,
     checkpoint: str,
     table: str,
-    max_lag: str | None = None,
 ) -> None:
     """Join arriving incidents and subjects; each pair is emitted once, whichever side came first.
 
-    By default either side may arrive arbitrarily late, so the join keeps both
-    sides in its state store (checkpointed) with no watermark. With
-    ``max_lag`` (e.g. ``"90 days"``) the two sides of a pair are assumed to
-    arrive within that time of each other: both get a watermark on their
-    arrival time and the join a matching time range, so Spark can evict state
-    older than the bound. The file sink commits pairs exactly once.
+    Either side may arrive arbitrarily late, so the join keeps both sides in
+    its state store (checkpointed) with no watermark. The file sink commits
+    pairs exactly once.
     """
-    if max_lag is None:
-        pairs = force_plan.merge_force(incidents_stream, subjects_stream)
-    else:
-        key = force_plan.KEY
-        # Watermarks need a zoned timestamp; arrival times are local wall-clock.
-        left = (
-            force_plan.clean_incidents(incidents_stream)
-            .withColumn("_inc_at", F.col("ingested_at").cast("timestamp"))
-            .drop("ingested_at")
-            .withWatermark("_inc_at", max_lag)
-            .alias("i")
-        )
-        right = (
-            force_plan.clean_subjects(subjects_stream)
-            .withColumn("_sub_at", F.col("ingested_at").cast("timestamp"))
-            .drop("ingested_at")
-            .withWatermark("_sub_at", max_lag)
-            .withColumnRenamed(key, "_sub_key")
-            .alias("s")
-        )
-        lag = F.expr(f"INTERVAL {max_lag}")
-        cond = (
-            (F.col(f"i.{key}") == F.col("s._sub_key"))
-            & (F.col("s._sub_at") >= F.col("i._inc_at") - lag)
-            & (F.col("s._sub_at") <= F.col("i._inc_at") + lag)
-        )
-        joined = left.join(right, cond, "inner")
-        batch_pairs = force_plan.merge_force(
-            incidents_stream.sparkSession.createDataFrame([], incidents_stream.schema),
-            subjects_stream.sparkSession.createDataFrame([], subjects_stream.schema),
-        )
-        pairs = joined.select(
-            *[F.col(f"i.{c}") for c in batch_pairs.columns if c in left.columns],
-            *[F.col(f"s.{c}") for c in batch_pairs.columns if c in right.columns and c != key],
-        )
+    pairs = force_plan.merge_force(incidents_stream, subjects_stream)
     run_to_completion(
         pairs.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
     )

@@ -1,6 +1,7 @@
 import pytest
 
 from blotter.jobs import streams as jobs
+from blotter.plans import shootings as shooting_plan
 from tests.oracle import assert_same
 
 CASES = [
@@ -78,14 +79,17 @@ def test_watermark_drops_rows_later_than_seven_days(spark, tmp_path):
     assert got == {20: 1, 21: 1, 15: 1}
 
 
-def test_bounded_lag_join_matches_unbounded_when_the_bound_covers_all_arrivals(spark, odd, tmp_path):
-    from blotter.sources.schemas import FORCE_INCIDENTS, FORCE_SUBJECTS
-    from blotter.streaming import incremental as inc
-
-    incidents = inc.read_stream(spark, odd, FORCE_INCIDENTS, name_glob="force_incidents.parquet")
-    subjects = inc.read_stream(spark, odd, FORCE_SUBJECTS, name_glob="force_subjects.parquet")
-    inc.force_pairs_stream(incidents, subjects, str(tmp_path / "ck"), str(tmp_path / "t"), max_lag="3650 days")
-    assert_same(spark.read.parquet(str(tmp_path / "t")), odd, jobs.FORCE_STREAM_PAIRS_SQL)
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_a_table_of_any_number_of_files_and_take_up_new_ones(spark, sf001, tmp_path, parts):
+    rows = spark.read.parquet(f"{sf001}/shooting_incidents.parquet")
+    table = tmp_path / "raw" / "shooting_incidents.parquet"
+    first, second = rows.where("INCIDENT_KEY % 2 = 0"), rows.where("INCIDENT_KEY % 2 = 1")
+    first.repartition(parts).write.parquet(str(table))
+    for arrived in (first, rows):
+        counts = jobs.shootings_stream_daily_counts(spark, str(tmp_path / "raw"))
+        want = shooting_plan.clean_shootings(arrived).where("OCCUR_DATE is not null").count()
+        assert counts.agg({"victims": "sum"}).first()[0] == want
+        second.write.mode("append").parquet(str(table))
 
 
 def test_arrest_counts_are_published_per_batch(spark, sf001):
