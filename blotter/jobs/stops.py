@@ -50,7 +50,7 @@ def stops_workbook_load(spark: SparkSession, workbooks: str, target: str, load_i
     from blotter.sources.workbook import workbook_scan
 
     raw = workbook_scan(spark, workbooks, STOP_REPORTS)
-    load_id = load_id or tables.source_fingerprint(spark, workbooks.split("*", 1)[0].rstrip("/"))
+    load_id = load_id or tables.source_fingerprint(spark, workbooks)
     return tables.append_batch(plan.clean_stops(raw), target, load_id)
 
 

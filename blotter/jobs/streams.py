@@ -36,7 +36,7 @@ def _stream(spark: SparkSession, folder: str, name: str, schema: str) -> DataFra
 def _sink(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The rows a stream has written so far (none yet if it has not written a batch)."""
     if tables.exists(spark, table):
-        return spark.read.parquet(table)
+        return spark.read.schema(schema).parquet(table)
     return spark.createDataFrame([], schema)
 
 
@@ -57,7 +57,7 @@ def stops_stream_arrests_by_month(spark: SparkSession, folder: str) -> DataFrame
     checkpoint, table = _paths(spark, folder, "stop_arrest_deltas")
     stream = _stream(spark, folder, "stop_reports", schemas.STOP_REPORTS)
     inc.stop_arrest_deltas_stream(stream, checkpoint, table, published=table.rsplit("/", 1)[0] + "/published")
-    return inc.arrests_by_month_from_deltas(_sink(spark, table, "month string, delta bigint, batch_id bigint"))
+    return inc.arrests_by_month_from_deltas(_sink(spark, table, inc.STORED_DELTAS))
 
 
 def force_stream_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,31 +5,18 @@ which Spark runs as a partial (map-side) aggregate followed by a shuffle of at
 most one row per group per task, so a hot key costs one row per task rather
 than all its rows in one task. Dense grids that must show zero for unseen
 combinations are built without a cross join: either from a fixed dimension of
-known, small size, or by pivoting on a checked list of category values.
+known, small size, or by unfolding one array of category values per row value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.session import ensure_checkpoint_dir, resolve, resolve_all
 
-# Largest number of distinct category values a pivot may turn into columns.
-# Spark's own pivot refuses more than 10,000 values for the same reason.
-MAX_PIVOT_VALUES = 10_000
-
-
-def filter_equals(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
-    """Keep rows equal to every given literal; NULL never matches."""
-    predicate = None
-    for col, value in conditions.items():
-        term = F.col(resolve(df, col)) == F.lit(value)
-        predicate = term if predicate is None else predicate & term
-    return df if predicate is None else df.where(predicate)
-
 
 def inner_join(left: DataFrame, right: DataFrame, key: str, keep_key: bool = True) -> DataFrame:
     """Equi-join on one key, keeping one key column (or none with ``keep_key=False``).
@@ -89,75 +76,53 @@ def frequency_profile(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def checked_values(df: DataFrame, col: str, limit: int = MAX_PIVOT_VALUES) -> list:
-    """Distinct values of a category column, sorted, refusing more than ``limit``.
-
-    The list reaches Spark's driver only after its size is checked, and is
-    used to shape a plan (pivot columns), never to carry data.
-    """
-    rows = df.select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values; refusing to pivot")
-    values = [r[0] for r in rows]
-    return sorted(values, key=lambda v: (v is not None, v))
-
-
-def dense_counts(
-    counts: DataFrame,
-    row: str,
-    col: str,
-    value: str = "count",
-    col_values: list | None = None,
-) -> DataFrame:
+def dense_counts(counts: DataFrame, row: str, col: str, value: str = "count") -> DataFrame:
     """Long-form cross-tab with zero for unseen (row, col) pairs, NULL a value on both axes.
 
-    ``counts`` holds one row per observed pair. The pairs are pivoted into one
-    wide row per ``row`` value (the cross-tab), then unpivoted back to long form,
-    so every ``row`` value meets every ``col`` value without a cross join. The
-    pivot runs on a positional index so NULL and any text value stay distinct.
+    ``counts`` holds one row per observed pair. The values of ``col`` are
+    gathered into one array inside the plan, which every ``row`` value unfolds
+    and then looks up its counts, so any number of categories works. The counts
+    are stored in the shared folder first, as both axes and the cells need them.
     """
-    if col_values is None:
-        # The counts feed two jobs (the value list, then the pivot); a checkpoint
-        # in the shared folder computes them once and cuts the lineage.
-        ensure_checkpoint_dir(counts.sparkSession)
-        counts = counts.checkpoint(eager=True)
-    values = col_values if col_values is not None else checked_values(counts, col)
-    if not values:
-        return counts.select(row, col, value).limit(0)
-    index = None
-    for i, v in enumerate(values):
-        test = F.col(col).isNull() if v is None else F.col(col) == F.lit(v)
-        index = F.when(test, F.lit(i)) if index is None else index.when(test, F.lit(i))
-    wide = (
-        counts.withColumn("_slot", index)
-        .groupBy(row)
-        .pivot("_slot", list(range(len(values))))
-        .agg(F.sum(value))
+    ensure_checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint()
+    values = counts.select(F.struct(col).alias("_value")).distinct().agg(F.collect_list("_value"))
+    rows = counts.select(F.struct(row).alias("_row")).distinct()
+    grid = rows.select("_row", F.explode(values.scalar()).alias("_value"))
+    cells = counts.select(F.struct(row).alias("_r"), F.struct(col).alias("_c"), F.col(value).alias("_n"))
+    filled = grid.join(cells, (F.col("_row") == F.col("_r")) & (F.col("_value") == F.col("_c")), "left")
+    return filled.select(
+        F.col(f"_row.`{row}`").alias(row), F.col(f"_value.`{col}`").alias(col),
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias(value),
     )
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(v).cast(counts.schema[col].dataType).alias(col),
-                F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("bigint").alias(value),
-            )
-            for i, v in enumerate(values)
-        ]
-    )
-    return wide.select(row, F.inline(cells))
 
 
 def pivot_counts(df: DataFrame, row: str, col: str, values: list | None = None) -> DataFrame:
     """Wide cross-tab: one row per ``row`` value, one count column per ``col`` value, 0 when empty.
 
-    Pass ``values`` to fix the columns; otherwise they are the checked distinct
-    values of ``col`` (a NULL category becomes a column named ``null``).
+    Pass ``values`` to fix the columns; otherwise Spark finds the distinct
+    values of ``col`` (a NULL category becomes a column named ``null``). For
+    many categories use the long form, ``dense_counts``.
     """
     r, c = resolve(df, row), resolve(df, col)
-    if values is None:
-        values = checked_values(df, c)
     wide = df.groupBy(r).pivot(c, values).count()
-    value_cols = [x for x in wide.columns if x != r]
-    return wide.fillna(0, subset=value_cols)
+    return wide.fillna(0, subset=[x for x in wide.columns if x != r])
+
+
+def months_without_gaps(counts: DataFrame, month: str, values: Sequence[str]) -> DataFrame:
+    """Counts per running month number (year * 12 + month - 1) with zero rows for the months between.
+
+    Each month also yields the empty months up to the next one, so the counts
+    are computed once. They are one row per month, few enough for one window.
+    """
+    following = F.coalesce(F.lead(month).over(Window.orderBy(month)), F.col(month) + 1)
+    ranges = counts.withColumn("_last", following - 1)
+    spread = ranges.withColumn("_month", F.explode(F.sequence(month, "_last")))
+    return spread.select(
+        F.floor(F.col("_month") / 12).cast("int").alias("year"),
+        (F.col("_month") % 12 + 1).cast("int").alias("month"),
+        *[F.when(F.col("_month") == F.col(month), F.col(v)).otherwise(0).cast("bigint").alias(v) for v in values],
+    ).orderBy("year", "month")
 
 
 def fill_from_dimension(dim: DataFrame, counts: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -20,6 +20,7 @@ from blotter.operators.relational import (
     distinct_values,
     frequency_profile,
     inner_join,
+    months_without_gaps,
     sort_by_count,
 )
 from blotter.operators.versions import latest_per_key
@@ -147,11 +148,7 @@ def by_borough_and_type(incidents: DataFrame) -> DataFrame:
 
 
 def by_month(incidents: DataFrame) -> DataFrame:
-    """Current incidents per ``YearMonthShort`` month, every month of the span, zero-filled.
-
-    The span comes from the per-month counts (a handful of rows per year), so
-    building the calendar never touches the incident rows again.
-    """
+    """Current incidents per ``YearMonthShort`` month, every month of the span, zero-filled."""
     ym = F.col("YearMonthShort")
     year = F.substring(ym, 1, 4).try_cast("int")
     month = F.substring(ym, 5, 2).try_cast("int")
@@ -162,11 +159,4 @@ def by_month(incidents: DataFrame) -> DataFrame:
         .groupBy((year * 12 + month - 1).alias("m"))
         .agg(F.count(F.lit(1)).alias("incidents"))
     )
-    span = counts.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).where(F.col("lo").isNotNull())
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("m"))
-    filled = calendar.join(counts, "m", "left")
-    return filled.select(
-        F.floor(F.col("m") / 12).cast("int").alias("year"),
-        (F.col("m") % 12 + 1).cast("int").alias("month"),
-        F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint").alias("incidents"),
-    ).orderBy("year", "month")
+    return months_without_gaps(counts, "m", ["incidents"])

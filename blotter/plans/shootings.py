@@ -22,7 +22,13 @@ from blotter.functions.cleaning import (
     strict_date,
 )
 from blotter.functions.geo import pixel_x, pixel_y
-from blotter.operators.relational import count_by, dense_counts, fill_from_dimension, hour_of
+from blotter.operators.relational import (
+    count_by,
+    dense_counts,
+    fill_from_dimension,
+    hour_of,
+    months_without_gaps,
+)
 from blotter.operators.sketches import approx_distinct
 
 KEY = "INCIDENT_KEY"
@@ -65,15 +71,7 @@ def monthly_series(clean: DataFrame) -> DataFrame:
     counts = dated.groupBy(m).agg(
         F.countDistinct(KEY).alias("incidents"), F.count(F.lit(1)).alias("victims")
     )
-    span = counts.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).where(F.col("lo").isNotNull())
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("m"))
-    filled = calendar.join(counts, "m", "left")
-    return filled.select(
-        F.floor(F.col("m") / 12).cast("int").alias("year"),
-        (F.col("m") % 12 + 1).cast("int").alias("month"),
-        F.coalesce("incidents", F.lit(0)).cast("bigint").alias("incidents"),
-        F.coalesce("victims", F.lit(0)).cast("bigint").alias("victims"),
-    ).orderBy("year", "month")
+    return months_without_gaps(counts, "m", ["incidents", "victims"])
 
 
 def victim_race_by_sex(clean: DataFrame) -> DataFrame:

@@ -15,11 +15,13 @@ engine) can read them. Three write disciplines cover the jobs:
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LOAD_ID = "load_id"
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -51,17 +53,19 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
 
 
 def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """A load id derived from a source's path, size and modification time.
+    """An id of a source's contents: the path, size and modification time of each of its files.
 
-    Loading the same delivery twice gives the same id (so the load replaces
-    itself), while a new or rewritten delivery gets a new one.
+    ``path`` is a file, a folder or a glob. An unchanged source keeps its id;
+    a new, rewritten or removed file gives another.
     """
-    import hashlib
-
     fs, hpath, _ = _fs(spark, path)
-    status = fs.getFileStatus(hpath)
-    text = f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}"
-    return "L" + hashlib.sha1(text.encode()).hexdigest()[:16]
+    files = []
+    for root in fs.globStatus(hpath) or []:
+        found = fs.listFiles(root.getPath(), True)
+        while found.hasNext():
+            f = found.next()
+            files.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return "L" + hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
 
 
 def current_version_path(spark: SparkSession, path: str) -> str | None:
@@ -104,7 +108,9 @@ def append_batch(df: DataFrame, path: str, load_id: str | None = None) -> DataFr
         .partitionBy(LOAD_ID)
         .parquet(path)
     )
-    batch = spark.read.parquet(path).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+    # Declared, since a delivery without rows leaves no file to read the schema from.
+    stored = T.StructType([*df.schema.fields, T.StructField(LOAD_ID, T.StringType())])
+    batch = spark.read.schema(stored).parquet(path).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
     return batch.select(*df.columns)
 
 

@@ -18,7 +18,6 @@ not with the number of rows.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +48,13 @@ def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame], files: in
 
     ``files`` caps the files written per batch, for outputs known to be small
     (a few rows per day or month), so the sink does not collect many tiny files.
+    The rows are dealt anew for that, so what computes them keeps all its tasks.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = prepare(batch)
         if files:
-            out = out.coalesce(files)
+            out = out.repartition(files)
         (
             out.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
@@ -66,34 +66,9 @@ def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame], files: in
     return write
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, n: int | None):
-    """Start a stateful query with ``n`` state partitions, then restore the session setting.
-
-    A stateful query fixes its number of state partitions from
-    ``spark.sql.shuffle.partitions`` when its checkpoint is created; later
-    restarts keep that number whatever the session says.
-    """
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
-
-
-def run_to_completion(stream_writer, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
-    """Process everything available now, then stop (a bounded run of an unbounded job).
-
-    The query runs on its own copy of the session settings taken at start, so
-    ``state_partitions`` only affects this query's (first) start.
-    """
-    with _state_partitions(spark, state_partitions if spark is not None else None):
-        query = stream_writer.trigger(availableNow=True).start()
+def run_to_completion(stream_writer) -> None:
+    """Process everything available now, then stop (a bounded run of an unbounded job)."""
+    query = stream_writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -129,6 +104,7 @@ def shootings_daily_counts(partials: DataFrame) -> DataFrame:
 
 _VERSION_STATE = "ingested_at timestamp_ntz, counted boolean, month string"
 _DELTA_SCHEMA = "month string, delta long"
+STORED_DELTAS = f"{_DELTA_SCHEMA}, {BATCH} long"
 
 
 def _latest_version_deltas(months):
@@ -195,7 +171,7 @@ def stop_arrest_deltas_stream(raw_stream: DataFrame, checkpoint: str, table: str
     def write(batch: DataFrame, batch_id: int) -> None:
         write_deltas(batch, batch_id)
         if published:
-            counts = arrests_by_month_from_deltas(batch.sparkSession.read.parquet(table))
+            counts = arrests_by_month_from_deltas(batch.sparkSession.read.schema(STORED_DELTAS).parquet(table))
             batch_writer(published, lambda b: b, files=1)(counts, batch_id)
 
     run_to_completion(
@@ -234,32 +210,32 @@ def force_pairs_stream(
 # Daily stop counts by event date with a lateness bound -----------------------------------------
 
 def daily_stops_with_watermark_stream(
-    raw_stream: DataFrame, checkpoint: str, table: str, lateness: str = "7 days", state_partitions: int | None = 4
+    raw_stream: DataFrame, checkpoint: str, table: str, lateness: str = "7 days"
 ) -> None:
     """Stops per event day; rows arriving after the watermark has passed their day are dropped.
 
     The watermark trails the latest event time seen by ``lateness``; state for
     days behind it is evicted, so the state store holds only recent days.
     Each micro-batch writes the updated day counts. Rows are pre-aggregated per
-    day inside each task before the shuffle, and the live state is a handful
-    of days, so a few state partitions serve any input volume and keep the
-    fixed cost of each micro-batch low.
+    day inside each task before the shuffle. Day windows follow UTC, so a day is
+    placed at its start in UTC and read back from there, in any session time zone.
     """
+    day = 24 * 60 * 60
     events = raw_stream.where(F.col("STOP_FRISK_DATE").isNotNull()).select(
-        F.col("STOP_FRISK_DATE").cast("timestamp").alias("event_time")
+        F.timestamp_seconds(F.unix_date("STOP_FRISK_DATE").cast("long") * day).alias("event_time")
     )
     counts = (
         events.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day"))
         .agg(F.count(F.lit(1)).alias("stops"))
-        .select(F.to_date(F.col("window.start")).alias("event_date"), "stops")
+        .select(
+            F.date_from_unix_date((F.unix_seconds("window.start") / day).cast("int")).alias("event_date"), "stops"
+        )
     )
     run_to_completion(
         counts.writeStream.outputMode("update")
         .foreachBatch(batch_writer(table, lambda b: b, files=1))
-        .option("checkpointLocation", checkpoint),
-        spark=raw_stream.sparkSession,
-        state_partitions=state_partitions,
+        .option("checkpointLocation", checkpoint)
     )
 
 

@@ -84,6 +84,12 @@ def test_dense_counts_fill_zeros_and_keep_null(spark):
     }
 
 
+def test_dense_counts_take_any_number_of_categories(spark):
+    df = spark.range(20_000).selectExpr("id % 2 as r", "cast(id as string) as c")
+    grid = r.dense_counts(r.count_by(df, ["r", "c"]), "r", "c")
+    assert grid.count() == 40_000 and grid.agg(F.sum("count")).first()[0] == 20_000
+
+
 def test_count_by_month_on_empty_and_odd_spellings(spark):
     empty = spark.createDataFrame([], "MONTH2 string")
     rows = r.count_by_month(empty, "MONTH2").collect()

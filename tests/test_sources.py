@@ -134,12 +134,15 @@ def test_stop_workbooks_load_cleaned(spark, tmp_path):
     assert spark.read.parquet(target).count() == 2
 
 
-def test_fingerprint_follows_the_delivery(spark, tmp_path):
-    import os
-
-    path = tmp_path / "delivery.parquet"
-    spark.range(3).coalesce(1).write.parquet(str(path))
-    first = tables.source_fingerprint(spark, str(path))
-    assert tables.source_fingerprint(spark, str(path)) == first
-    os.utime(path, (1_600_000_000, 1_600_000_000))
-    assert tables.source_fingerprint(spark, str(path)) != first
+def test_fingerprint_follows_the_files_of_a_delivery(spark, tmp_path):
+    path = str(tmp_path / "delivery.parquet")
+    spark.range(3).write.parquet(path)
+    first = tables.source_fingerprint(spark, path)
+    assert tables.source_fingerprint(spark, path) == first
+    assert tables.source_fingerprint(spark, str(tmp_path / "deliv*")) == first
+    spark.range(3).write.mode("append").parquet(path)
+    assert tables.source_fingerprint(spark, path) != first
+
+
+def test_a_delivery_without_rows_loads_as_an_empty_batch(spark, tmp_path):
+    assert tables.append_batch(spark.range(0), str(tmp_path / "t"), "Lnone").count() == 0

@@ -94,15 +94,13 @@ def test_sentiment_edge_cases(spark):
     assert got == want
 
 
-def test_sentiment_join_path_equals_inline_path(spark, sf001, monkeypatch):
-    from blotter.operators import text
-
-    clean = jobs.clean(spark, sf001)
-    lex = jobs.lexicon(spark, sf001)
-    inline = text.sentiment_score(clean, "DEMEANOR_OF_PERSON_STOPPED", lex, "s").select("STOP_ID", "s")
-    monkeypatch.setattr(text, "MAX_INLINE_LEXICON", 1)
-    joined = text.sentiment_score(clean, "DEMEANOR_OF_PERSON_STOPPED", lex, "s").select("STOP_ID", "s")
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+def test_a_repeated_lexicon_word_counts_once(spark):
+    from blotter.operators.text import text_polarity
+
+    lexicon = spark.createDataFrame([("calm", 40), ("calm", 40), ("calm", 20)], "word string, weight int")
+    texts = spark.createDataFrame([("calm",), ("calm",), (None,), ("not calm, calm",)], "t string")
+    got = {r["text"]: (r["matches"], r["polarity"]) for r in text_polarity(texts, "t", lexicon).collect()}
+    assert got == {"calm": (1, 0.4), "not calm, calm": (2, 0.0)}
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

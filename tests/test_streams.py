@@ -58,7 +58,8 @@ def test_latest_version_wins_whatever_the_arrival_order(spark, tmp_path):
     assert sum(got.values()) == 1 and len(got) == 12
 
 
-def test_watermark_drops_rows_later_than_seven_days(spark, tmp_path):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_watermark_drops_rows_later_than_seven_days(spark, tmp_path, zone):
     import datetime as dt
 
     from blotter.sources.schemas import STOP_REPORTS
@@ -74,8 +75,14 @@ def test_watermark_drops_rows_later_than_seven_days(spark, tmp_path):
     # Made-up arrivals: day 20 first, then day 15 (5 days late: kept), then day 2 (18 days late: dropped).
     for i, chunk in enumerate([[row(1, 20)], [row(2, 21)], [row(3, 15)], [row(4, 2)]]):
         spark.createDataFrame(chunk, STOP_REPORTS).coalesce(1).write.parquet(f"{src}/{i:03d}")
-    out = jobs.stops_stream_windowed_watermark(spark, f"{src}/*/*.parquet", str(tmp_path / "ck"), str(tmp_path / "t"))
-    got = {r["event_date"].day: r["stops"] for r in out.collect()}
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        out = jobs.stops_stream_windowed_watermark(
+            spark, f"{src}/*/*.parquet", str(tmp_path / "ck"), str(tmp_path / "t")
+        )
+        got = {r["event_date"].day: r["stops"] for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == {20: 1, 21: 1, 15: 1}
 
 
@@ -92,6 +99,13 @@ def test_streams_read_a_table_of_any_number_of_files_and_take_up_new_ones(spark,
         second.write.mode("append").parquet(str(table))
 
 
+def test_a_first_batch_without_arrests_publishes_zeros(spark, sf001, tmp_path):
+    quiet = spark.read.parquet(f"{sf001}/stop_reports.parquet").where("SUSPECT_ARRESTED_FLAG = 'N'")
+    quiet.write.parquet(str(tmp_path / "stop_reports.parquet"))
+    counts = [r["count"] for r in jobs.stops_stream_arrests_by_month(spark, str(tmp_path)).collect()]
+    assert counts == [0] * 12
+
+
 def test_arrest_counts_are_published_per_batch(spark, sf001):
     from pyspark.sql import functions as F
 
