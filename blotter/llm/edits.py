@@ -14,6 +14,7 @@ agree in one are compared by their whole fingerprints.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,11 @@ CLASSES = 64
 # Characters whose walks are taken side by side, which bounds the memory of a task.
 CHARACTERS_AT_ONCE = 4_000_000
 
+# With fewer texts than this, a step of all at once takes longer than a step of each. A text that
+# walks alone is taken in parts of so many characters.
+SIDE_BY_SIDE = 32
+CHARACTERS_ALONE = 500_000
+
 # Two digits of unrelated texts still agree by chance, as hashes do and because letters repeat.
 CHANCE = 1 / 16
 
@@ -49,7 +55,7 @@ def _shared_randomness() -> tuple[np.ndarray, np.ndarray]:
     the embedding, and texts of nearly the same length nearly always share it.
     """
     random = np.random.default_rng(SEED)
-    stay = random.geometric(0.5, (CLASSES, PERIOD)).astype(np.int64)
+    stay = random.geometric(0.5, (CLASSES, PERIOD)).astype(np.uint8)
     places = [np.zeros(SAMPLES)]
     while places[-1].min() < 2**48:
         places.append(np.floor(np.maximum(places[-1], 1) / random.random(SAMPLES)) + 1)
@@ -63,18 +69,29 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 def _walks(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, stay: np.ndarray) -> np.ndarray:
-    """The step at which each character's stay ends, for texts laid end to end in ``codes``."""
-    rows = (_mix(codes.astype(np.uint64)) >> np.uint64(58)).astype(np.int64) * PERIOD
+    """The step at which each character's stay ends, for texts laid end to end in ``codes``.
+
+    Texts walk side by side until only the longest are left; these go on one by one.
+    """
+    rows = (_mix(codes.astype(np.uint64)) >> np.uint64(58)).astype(np.int32) * PERIOD
     order = np.argsort(-lengths, kind="stable")
     starts, falling = starts[order], -lengths[order]
     ends = np.zeros(len(codes), np.int64)
     step = np.zeros(len(order), np.int64)
-    for place in range(-falling[0] if len(order) else 0):
+    together = -int(falling[SIDE_BY_SIDE]) if len(order) > SIDE_BY_SIDE else 0
+    for place in range(together):
         going = int(np.searchsorted(falling, -place))
         at = starts[:going] + place
         step = step[:going]
         step = step + stay[rows[at] + (step & (PERIOD - 1))]
         ends[at] = step
+    stays, last = stay.tobytes(), PERIOD - 1
+    for start, length, reached in zip(starts, -falling[falling < -together], step.tolist()):
+        for first in range(start + together, start + length, CHARACTERS_ALONE):
+            part = rows[first : min(first + CHARACTERS_ALONE, start + length)]
+            walk = accumulate(part.tolist(), lambda at, row: at + stays[row | at & last], initial=reached)
+            ends[first : first + len(part)] = np.fromiter(walk, np.int64, len(part) + 1)[1:]
+            reached = int(ends[first + len(part) - 1])
     return ends
 
 
