@@ -117,22 +117,22 @@ def edit_fingerprints(texts: Sequence[str | None]) -> np.ndarray:
     return digits
 
 
-def to_hex(digits: np.ndarray) -> list[str]:
-    """Fingerprints as strings with one hexadecimal digit for each sample."""
-    return [row.tobytes().hex() for row in digits[:, ::2] << 4 | digits[:, 1::2]]
+def packed(digits: np.ndarray) -> list[bytes]:
+    """Fingerprints as bytes with two digits each."""
+    return [row.tobytes() for row in digits[:, ::2] << 4 | digits[:, 1::2]]
 
 
-def from_hex(values: Sequence[str]) -> np.ndarray:
-    packed = np.frombuffer(bytes.fromhex("".join(values)), np.uint8).reshape(-1, SAMPLES // 2)
-    return np.stack([packed >> 4, packed & 15], axis=2).reshape(-1, SAMPLES)
+def unpacked(values: Sequence[bytes]) -> np.ndarray:
+    pairs = np.frombuffer(b"".join(values), np.uint8).reshape(-1, SAMPLES // 2)
+    return np.stack([pairs >> 4, pairs & 15], axis=2).reshape(-1, SAMPLES)
 
 
 def edit_fingerprint_column(text: str):
-    """Column with the fingerprint of a text as hexadecimal digits."""
+    """Column with the fingerprint of a text, as bytes of two digits each."""
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(to_hex(edit_fingerprints(list(texts.where(texts.notna(), None)))))
+        return pd.Series(packed(edit_fingerprints(list(texts.where(texts.notna(), None)))))
 
     return of(F.col(text))
 
@@ -142,7 +142,7 @@ def likeness_column(one: str, other: str):
 
     @F.pandas_udf("double")
     def of(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series(likeness(from_hex(left), from_hex(right)))
+        return pd.Series(likeness(unpacked(left), unpacked(right)))
 
     return of(F.col(one), F.col(other))
 
@@ -153,7 +153,7 @@ def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def edit_duplicates(prints: DataFrame, key: str, column: str, least_likeness: float = 0.8) -> DataFrame:
-    """Return (key, group_id) for each row of ``prints``; group_id is the lowest key in reach over links.
+    """Add ``group_id`` to each row of ``prints``: the lowest key in reach over links.
 
     Two fingerprints are linked if they agree in one of the bands and are at
     least so much alike as a whole. Equal fingerprints always share a group.
@@ -161,24 +161,24 @@ def edit_duplicates(prints: DataFrame, key: str, column: str, least_likeness: fl
     known = checkpointed(prints.groupBy(F.col(column).alias("value")).agg(F.min(key).alias("_first")))
     starts = np.random.default_rng(SEED).permutation(SAMPLES)[: BANDS * BAND_DIGITS].reshape(BANDS, BAND_DIGITS) + 1
     bands = [
-        F.xxhash64(F.lit(n), *[F.substring("value", int(digit), 1) for digit in band]) for n, band in enumerate(starts)
+        F.xxhash64(F.lit(n), *[F.substring(F.hex("value"), int(digit), 1) for digit in band]) for n, band in enumerate(starts)
     ]
     node = F.xxhash64("value").alias("node")
     placed = known.select(node, F.explode(F.array(*bands)).alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     met = placed.join(shared, "bucket").join(known.select(node, "value"), "node").select("bucket", "node", "value")
-    links = bucket_links(met, from_hex, lambda one, other: likeness(one, other) >= least_likeness)
+    links = bucket_links(met, unpacked, lambda one, other: likeness(one, other) >= least_likeness)
     roots = connected_groups(links, "a", "b")
     rooted = known.select("value", "_first", node).join(roots, "node", "left").select(
         "value", "_first", F.coalesce("root", "node").alias("root")
     )
     lowest = rooted.groupBy("root").agg(F.min("_first").alias("group_id"))
     named = rooted.join(lowest, "root").select(F.col("value").alias(column), "group_id")
-    return prints.select(key, column).join(named, column).select(key, "group_id")
+    return prints.join(named, column).select(*prints.columns, "group_id")
 
 
 def next_in_order(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Return (key, text, next_text), where the next document has the next lower key.
+    """Add ``next_text``, the text of the document with the next lower key.
 
     After the lowest key comes the highest. Null keys count as the lowest. The
     documents are dealt into ranges of keys; each range also gets the highest
@@ -203,10 +203,8 @@ def next_in_order(docs: DataFrame, key: str, text: str) -> DataFrame:
         found = np.searchsorted(cuts, keys.to_numpy(np.int64))
         return pd.Series([[r, above[k]] if k in above else [r] for r, k in zip(found, keys)])
 
-    dealt = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), own.alias("_order")).select(
+    dealt = docs.withColumn("_order", own).select(
         "*", F.posexplode(ranges_of("_order")).alias("_lent", "_range")
     )
-    order = Window.partitionBy("_range").orderBy("_lent", F.desc("_order"), F.xxhash64("_text"))
-    return dealt.withColumn("_next", F.lead("_text").over(order)).where("_lent = 0").select(
-        F.col("_key").alias(key), F.col("_text").alias(text), F.col("_next").alias("next_text")
-    )
+    order = Window.partitionBy("_range").orderBy("_lent", F.desc("_order"), F.xxhash64(text))
+    return dealt.withColumn("next_text", F.lead(text).over(order)).where("_lent = 0").select(*docs.columns, "next_text")

@@ -85,7 +85,7 @@ def edit_distance_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
     Shows how fingerprints follow edits, and groups the documents by them.
     """
-    docs = next_in_order(read_table(spark, folder, "documents"), "doc_id", "text")
+    docs = next_in_order(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id", "text")
     text, following = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
     replaced = F.floor(F.char_length("text") / 3).cast("int")
     edited = F.concat(
@@ -101,13 +101,14 @@ def edit_distance_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
             edit_fingerprint_column("edited").alias("edited_fingerprint"),
         )
     )
-    following = next_in_order(marked, "doc_id", "fingerprint").withColumnRenamed("next_text", "next_fingerprint")
-    compared = marked.join(following.drop("fingerprint"), "doc_id").select(
+    compared = next_in_order(marked, "doc_id", "fingerprint").select(
         *marked.columns,
         likeness_column("fingerprint", "edited_fingerprint").alias("near_edited"),
-        likeness_column("fingerprint", "next_fingerprint").alias("near_next"),
+        likeness_column("fingerprint", "next_text").alias("near_next"),
+    )
+    return edit_duplicates(compared, "doc_id", "fingerprint").withColumns(
+        {name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")}
     )
-    return compared.join(edit_duplicates(marked, "doc_id", "fingerprint"), "doc_id")
 
 
 def entropy_balanced_mix(spark: SparkSession, folder: str) -> DataFrame:

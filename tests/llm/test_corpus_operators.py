@@ -155,7 +155,7 @@ def test_fingerprint_digits_follow_edits():
     near = [float(edits.likeness(prints[0], p)) for p in prints[1:5]]
     assert near[0] == 1 and near[1] > 0.6 and 0.35 < near[2] < 0.65 and near[3] < 0.2
     assert (prints[5] == prints[6]).all()
-    assert (edits.from_hex(edits.to_hex(prints)) == prints).all()
+    assert (edits.unpacked(edits.packed(prints)) == prints).all()
 
 
 def test_urls_are_judged_by_the_entries_of_their_day(spark):
