@@ -27,6 +27,13 @@ def _towards_smaller(pairs: DataFrame) -> DataFrame:
     return moved.union(low.select("a", F.col("low").alias("b"))).distinct()
 
 
+def _settled(pairs: DataFrame) -> bool:
+    """Whether every node is either tied to one other node, or has only nodes tied to it."""
+    ends = pairs.select(F.explode(F.expr("array(struct(a as node, 1 as tied), struct(b as node, 0 as tied))")).alias("end"))
+    roles = ends.groupBy("end.node").agg(F.sum("end.tied").alias("ties"), F.min("end.tied").alias("only_tied"))
+    return roles.where("ties > 1 or ties > only_tied").isEmpty()
+
+
 def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
     """Return (node, root) for every linked node; root is the lowest node that it can reach.
 
@@ -37,12 +44,8 @@ def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     high, low = F.greatest(left, right), F.least(left, right)
     pairs = checkpointed(links.where(F.col(left) != F.col(right)).select(high.alias("a"), low.alias("b")).distinct())
-    seen = None
-    while True:
-        state = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen or state[0] == 0:
-            return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-            )
-        seen = state
+    while not _settled(pairs):
         pairs = checkpointed(_towards_smaller(_towards_larger(pairs)))
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    )

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from blotter.llm import edits, lines, mixing, ordering, packing, quality, sharding, simhash, tokens, toxicity, urls
+from blotter.llm import components, edits, lines, mixing, ordering, packing, quality, sharding, simhash, tokens, toxicity, urls
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -171,3 +171,20 @@ def test_urls_are_judged_by_the_entries_of_their_day(spark):
     captures = spark.createDataFrame([v[:3] for v in visits], "page_id int, url string, fetched_at int")
     found = {r.page_id: r.blocked for r in urls.filter_urls(captures, "page_id", "url", "fetched_at", entries).collect()}
     assert found == {v[0]: v[3] for v in visits}
+
+
+@pytest.mark.parametrize("shape", ["chain", "scattered", "star", "settled", "none"])
+def test_connected_groups_equal_a_plain_search(spark, shape):
+    rng = random.Random(3)
+    ids = rng.sample(range(-1_000, 1_000), 80)
+    links = {
+        "chain": list(zip(ids, ids[1:])), "scattered": [(rng.randrange(90), rng.randrange(90)) for _ in range(60)],
+        "star": [(99, k) for k in range(20)], "settled": [(5, 1), (1, 5), (6, 1), (7, 7)], "none": [],
+    }[shape]
+    expected = {node: node for link in links if link[0] != link[1] for node in link}
+    for _ in expected:
+        for a, b in links:
+            if a != b:
+                expected[a] = expected[b] = min(expected[a], expected[b])
+    found = components.connected_groups(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
+    assert sorted(map(tuple, found)) == sorted(expected.items())
