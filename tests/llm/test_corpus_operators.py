@@ -110,6 +110,22 @@ def test_only_the_earliest_of_similar_lines_stays(spark):
     kept = {r.doc_id: r.kept_text for r in found.collect()}
     assert kept[1] == rows[0][1] and kept[2] == f"short title\n{words(6, 20)}"
     assert kept[3] == "" and kept[4] is None and kept[5] == ""
+    assert kept[6] == ""
+
+
+def test_every_line_with_few_edited_words_is_removed(spark):
+    """Each line of up to 29 words has a copy with as many words edited as the similarity allows, and one with more."""
+    rng, rows, expected = random.Random(4), [], {}
+    for seed, n in enumerate([*range(5, 30)] * 2):
+        line = words(1_000 + seed, n).split()
+        for edits in (0, n // 5, n // 5 + 1):
+            copy = list(line)
+            for place in rng.sample(range(n), edits):
+                copy[place] = words(rng.randrange(10**9), 1) + "x"
+            expected[len(rows)] = 0 < edits <= n // 5
+            rows.append((len(rows), " ".join(copy)))
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert {r.doc_id: bool(r.removed) for r in found} == expected
 
 
 def test_mix_nears_its_targets(spark):
