@@ -128,6 +128,16 @@ def test_every_line_with_few_edited_words_is_removed(spark):
     assert {r.doc_id: bool(r.removed) for r in found} == expected
 
 
+def test_lines_of_short_words_and_tabs_are_compared(spark):
+    texts = [
+        "we had to go on and so did he", "We had to go on, and so did he!", "a\tb2\tc3\td4\te5\tf6", "a\tb2\tc3\td4\te5\tf6",
+        "no no no no no no no yes", "no no no no no no no maybe", "one two three", "one two three",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.removed for r in lines.repeated_lines(table, "doc_id", "text").collect()}
+    assert found == {k: [0] if k in (1, 3, 5) else [] for k in range(len(texts))}
+
+
 def test_mix_nears_its_targets(spark):
     rng = random.Random(3)
     rows = [(k, None if k % 4 == 3 else f"s{k % 4}", int(rng.paretovariate(1.2) * 20)) for k in range(2_000)]
