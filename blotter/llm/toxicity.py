@@ -2,8 +2,8 @@
 
 A writer who hides an insult sends it through a noisy channel: letters become
 similar digits or signs, are repeated, or are set apart by spaces and dots.
-Each suspicious token spans a lattice of the letters that may be meant. A
-Viterbi search finds the most likely path under a character language model
+Each suspicious token, or run of very short ones, spans a lattice of the letters
+and word boundaries that may be meant. A Viterbi search finds the most likely path under a character language model
 counted over the whole corpus, and the restored words are scored.
 
 The score rests on words and word beginnings that mark toxic documents. They
@@ -42,19 +42,20 @@ PLAIN_DIGIT = 6.0
 STRAY_SIGN = 5.0
 CLOSING_SIGN = 1.0
 
+# What it costs to take a separator for the end of a word, not for a part of the disguise.
+WORD_BOUNDARY = 1.0
+
 # Letters a to z are 1 to 26, any other letter is 27, and all else is a word boundary, 0.
 ALPHABET = 28
 
 LETTERS = re.compile(r"[^\W\d_]+")
-SPACED = re.compile(r"(?<!\S)[a-z](?: [a-z]){2,}(?!\S)")
-SINGLE_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyz")
+# Runs of pieces of one or two characters, and the single characters in a row by which a run shows that letters are set apart.
+SPACED = re.compile(r"(?<!\S)\S{1,2}(?:\s+\S{1,2})+(?!\S)")
+SET_APART = re.compile(r"(?<!\S)\S(?:\s+\S)+(?!\S)")
 CLOSING_SIGNS = ".,;:!?\"')"
 REPEATED = re.compile(r"([^\W\d_])\1{2,}")
 PREFIXES = range(3, 9)
 
-# The longest token that is taken for a disguised word.
-MAX_DISGUISED = 40
-
 # Tokens whose weights a task remembers, which bounds its memory.
 KEPT_TOKENS = 300_000
 
@@ -103,7 +104,11 @@ def _lattice(token: str) -> list[list[tuple[str, float]]]:
             single = [(sign * times, 0.0)] if times < 3 else [(sign, 1.0), (sign * 2, 1.0)]
             places.append(single)
             continue
-        stray = CLOSING_SIGN if run.start() >= end else STRAY_SIGN if sign in DISGUISES else 0.0
+        if sign not in DISGUISES and run.start() < end:
+            # A separator of any length parts two words or stands inside one.
+            places.append([("", 0.0), (" ", WORD_BOUNDARY)])
+            continue
+        stray = CLOSING_SIGN if run.start() >= end else STRAY_SIGN
         for _ in range(times):
             meant = [(letter, SIGN_FOR_LETTER) for letter in DISGUISES.get(sign, "")]
             places.append([*meant, (" ", PLAIN_DIGIT) if sign.isdigit() else ("", stray)])
@@ -111,35 +116,40 @@ def _lattice(token: str) -> list[list[tuple[str, float]]]:
 
 
 def restore(token: str, model: np.ndarray) -> str:
-    """The most likely words behind a lower-case token; blanks stand for digits that mean themselves."""
-    best = {(0, 0): (0.0, "")}
+    """The most likely words behind a lower-case token or run; blanks part words or stand for plain digits."""
+    best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for place in [*_lattice(token), [(" ", 0.0)]]:
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (before, last), (cost, path) in best.items():
             for meant, extra in place:
                 state, total = (before, last), cost + extra
-                for code in _letter_codes(meant) if meant else ():
-                    total += model[state[0], state[1], code]
-                    state = (state[1], int(code))
+                for code in _letter_codes(meant).tolist() if meant else ():
+                    if code or state[1]:
+                        total += model[state[0], state[1], code]
+                        state = (state[1], code)
                 if state not in following or total < following[state][0]:
-                    following[state] = (total, path + meant)
+                    following[state] = (total, (meant, path))
         best = following
-    return min(best.values())[1].strip()
+    path, restored = min(best.values(), key=lambda found: found[0])[1], []
+    while path:
+        meant, path = path
+        restored.append(meant)
+    return "".join(reversed(restored)).strip()
 
 
 def _disguised(token: str) -> bool:
-    """Whether a token mixes letters with signs that may stand for letters, or sets its letters apart."""
-    letters = sum(map(str.isalpha, token))
-    mixed = any(c in DISGUISES for c in token) or not token[1].isalnum() and letters > 2
-    return 0 < letters < len(token) <= MAX_DISGUISED and mixed
+    """Whether a token mixes letters with signs that may stand for letters or set letters apart."""
+    return any(map(str.isalpha, token)) and not token.isalpha()
 
 
 def _tokens(text: str) -> set[str]:
-    """Distinct lower-case tokens of a text; letters set apart one by one also count as one token."""
+    """Distinct lower-case tokens of a text, and its runs of very short ones, which may be words set apart."""
     text = text.lower()
     tokens = set(text.split())
-    if len(SINGLE_LETTERS & tokens) > 1:
-        tokens.update(found[0].replace(" ", "") for found in SPACED.finditer(text))
+    for found in SPACED.finditer(text):
+        apart = SET_APART.findall(found[0])
+        if apart and sum(map(str.isalpha, found[0])) > 1:
+            tokens.update([" ".join(found[0].split()), *("".join(single.split()) for single in apart)])
     return tokens
 
 

@@ -96,6 +96,12 @@ def test_disguised_words_are_restored(spark):
     for disguised in ("1d10t", "idiooooot", "i.d.i.o.t", "!diot"):
         assert "idiot" in toxicity._words(disguised, model)
     assert "idiot" in toxicity._tokens("an I D I O T")
+    long = "-".join(["what", "a", "kind", "person"] * 4)
+    for text, word in [
+        ("you are a l o s e r", "loser"), ("1 d 1 0 t", "idiot"), ("an id-iot", "idiot"), ("i d  i o t", "idiot"),
+        ("lo-ser", "loser"), ("id i o t", "idiot"), (f"{long}-1d10t", "idiot"),
+    ]:
+        assert word in {w for token in toxicity._tokens(text) for w in toxicity._words(token, model)}, text
     labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(40)], "doc_id long, toxic int")
     empty = toxicity.train_toxicity(rows, labels.limit(0), "doc_id", "text", "toxic")
     assert rows.select(toxicity.toxicity_column("text", empty).alias("s")).agg({"s": "max"}).first()[0] == 0
