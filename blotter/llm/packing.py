@@ -26,7 +26,7 @@ END_OF_DOCUMENT = 0
 # Tokens that one inverted index covers; the memory of a task is bounded by this and its longest text.
 SHARD_TOKENS = 4_000_000
 
-# The seed's rarest terms that a search looks up, and the neighbours that it returns at a time.
+# The seed's terms that a search looks up at a time, rarest first, and the neighbours that it returns at a time.
 QUERY_TERMS = 24
 NEIGHBOURS = 32
 
@@ -56,13 +56,18 @@ class NeighbourIndex:
         self.unused = np.ones(len(docs), bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """The unused documents most like ``seed``, best first; empty if none shares a searched term."""
+        """The unused documents most like ``seed``, best first; empty if none shares a term with it."""
         terms = self._terms[seed]
         terms = terms[self._having[terms] > 1]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(self._having[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        if not len(terms):
-            return np.arange(0)
+        terms = terms[np.argsort(self._having[terms], kind="stable")]
+        for start in range(0, len(terms), QUERY_TERMS):
+            best = self._best(terms[start : start + QUERY_TERMS])
+            if len(best):
+                return best
+        return np.arange(0)
+
+    def _best(self, terms: np.ndarray) -> np.ndarray:
+        """The unused documents with the highest scores for some terms, best first."""
         spans = [slice(self._start[t], self._start[t + 1]) for t in terms]
         owners = np.concatenate([self._owner[s] for s in spans])
         scores = np.bincount(owners, np.concatenate([self._weight[s] for s in spans]), len(self.unused))

@@ -78,6 +78,13 @@ def test_packing_places_every_token_once(docs):
     assert (ordered.offset == ordered.groupby("sequence_id").length.cumsum() - ordered.length).all()
 
 
+def test_all_terms_of_a_seed_are_searched():
+    rare = np.arange(1, 2 * packing.QUERY_TERMS)
+    index = packing.NeighbourIndex([np.append(rare, 99), rare, np.array([99, 70]), np.array([99, 71]), np.array([72])])
+    index.unused[:2] = False
+    assert sorted(index.neighbours(0)) == [2, 3]
+
+
 def test_word_by_word_encoding_equals_whole_text_encoding(docs):
     from tokenizers import Tokenizer
 
