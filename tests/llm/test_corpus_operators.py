@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from blotter.llm import components, edits, lines, mixing, ordering, packing, quality, sharding, simhash, tokens, toxicity, urls
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -54,6 +55,14 @@ def test_every_close_pair_shares_an_anchor(bits):
         assert set(ids[row == 0]) & set(ids[row == 1])
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    a, b, c, d = (words(k, 60) for k in range(40, 44))
+    rows = [(1, a), (1, a), (1, b), (2, a), (None, a), (None, c), (None, c), (None, d), (3, d)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, table, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (None, c), (3, d)])
+
+
 def test_text_statistics_equal_a_plain_count(docs):
     def plain(text):
         found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
