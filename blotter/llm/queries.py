@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.bpe import decode_column, encode_column
 from blotter.llm.edits import edit_duplicates, edit_fingerprint_column, likeness_column, next_in_order
 from blotter.llm.lines import repeated_lines
 from blotter.llm.mixing import mix_to_targets, weighted_targets
+from blotter.llm.negatives import hard_negatives
 from blotter.llm.ordering import write_training_order
 from blotter.llm.packing import pack_documents
 from blotter.llm.quality import order_rules, passes_rules, text_statistics
+from blotter.llm.search import rank_documents
 from blotter.llm.sharding import balanced_shards
 from blotter.llm.simhash import near_duplicates
 from blotter.llm.tables import WORD, checkpointed, fresh_folder
@@ -20,6 +23,7 @@ NEAR_DUPLICATE_SHINGLE_WORDS = 3
 NEAR_DUPLICATE_MAX_BITS = 3
 SHARDS = 24
 VOCABULARY = "byte_bpe_50k.tiktoken"
+BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 ORDER_SEED = 20_240_601
 TOXIC_SCORE = 0.3
@@ -150,3 +154,34 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     return write_training_order(
         docs, "doc_id", "text", VOCABULARY, fresh_folder(spark, "training-order"), ORDER_SEED, SEQUENCE_TOKENS
     )
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", encode_column("text", BYTE_PAIR_VOCABULARY).alias("ids"))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode_column("ids", BYTE_PAIR_VOCABULARY), 256).alias("decoded_sha256"),
+    )
+
+
+def labelled_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, for each of its five nearest of the same label.
+
+    A seventh of the rows moves on to the next label first, so that near vectors of another label exist.
+    """
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    rows = read_table(spark, folder, "embeddings").where(finite).select(
+        "vec_id",
+        F.expr("if(vec_id % 7 = 0, (label + 1) % 10, label)").alias("label"),
+        F.expr("transform(embedding, x -> floor(256 * double(x)))").alias("vector"),
+    )
+    return hard_negatives(rows, "vec_id", "label", "vector", F.col("vec_id") % 50 == 0, 5, 3, 50, 95)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return rank_documents(docs, "doc_id", "text", items, "item_id", "text")
