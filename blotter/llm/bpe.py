@@ -22,6 +22,9 @@ from blotter.llm.tokens import vocabulary_path
 KEPT_FRAGMENTS = 300_000
 LONGEST_KEPT = 64
 
+# Texts that a task hands on at once. Spark sends it thousands at a time, whose results would take much memory.
+HANDED_ON = 128
+
 
 def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in byte-level vocabularies.
@@ -106,7 +109,8 @@ def encode_column(text: Column | str, vocabulary: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = FragmentEncoder(vocabulary)
         for texts in batches:
-            yield pd.Series([encoder.encode(x) for x in texts], dtype=object)
+            for start in range(0, len(texts), HANDED_ON):
+                yield pd.Series([encoder.encode(x) for x in texts[start : start + HANDED_ON]], dtype=object)
 
     return encode(text)
 
@@ -124,12 +128,14 @@ def decode_column(ids: Column | str, vocabulary: str) -> Column:
 
         known = token_bytes(Tokenizer.from_file(vocabulary_path(vocabulary)))
         table = [known.get(k, b"") for k in range(max(known) + 1)]
+
+        def text(found: np.ndarray | None) -> str:
+            found = np.zeros(0, np.int32) if found is None else np.asarray(found)
+            found = found[(found >= 0) & (found < len(table))].tolist()
+            return b"".join(map(table.__getitem__, found)).decode(errors="replace")
+
         for arrays in batches:
-            texts = []
-            for found in arrays:
-                found = np.zeros(0, np.int32) if found is None else np.asarray(found)
-                found = found[(found >= 0) & (found < len(table))].tolist()
-                texts.append(b"".join(map(table.__getitem__, found)).decode(errors="replace"))
-            yield pd.Series(texts, dtype=object)
+            for start in range(0, len(arrays), HANDED_ON):
+                yield pd.Series([text(x) for x in arrays[start : start + HANDED_ON]], dtype=object)
 
     return decode(ids)
