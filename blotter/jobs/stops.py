@@ -11,6 +11,8 @@ from blotter.plans import stops as plan
 from blotter.session import workspace
 from blotter.sources import tables
 from blotter.sources.files import read_raw
+from blotter.sources.schemas import STOP_REPORTS
+from blotter.sources.workbook import parse_workbooks
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,19 +41,17 @@ def stops_clean_load(spark: SparkSession, folder: str, load_id: str | None = Non
     return tables.append_batch(clean(spark, folder), f"{workspace(spark, folder)}/stops_clean", load_id)
 
 
-def stops_workbook_load(spark: SparkSession, workbooks: str, target: str, load_id: str | None = None) -> DataFrame:
-    """Load stop reports delivered as ``.xlsx`` workbooks, clean them and append them to ``target``.
+def stops_workbook_load(spark: SparkSession, folder: str, load_id: str | None = None) -> DataFrame:
+    """Load stop reports delivered as ``.xlsx`` workbooks: parse, clean and append them as one load.
 
-    The workbooks (a file, folder or glob) are parsed in parallel on the
-    executors with the declared stop schema; the load id defaults to a
-    fingerprint of the delivery, so loading it again replaces its rows.
+    ``stop_workbooks`` holds one workbook per row. The workbooks name no
+    arrival time, so ``ingested_at`` stays NULL. Loading a delivery again
+    replaces its rows.
     """
-    from blotter.sources.schemas import STOP_REPORTS
-    from blotter.sources.workbook import workbook_scan
-
-    raw = workbook_scan(spark, workbooks, STOP_REPORTS)
-    load_id = load_id or tables.source_fingerprint(spark, workbooks)
-    return tables.append_batch(plan.clean_stops(raw), target, load_id)
+    source = f"{folder.rstrip('/')}/stop_workbooks.parquet"
+    reports = parse_workbooks(read_raw(spark, folder, "stop_workbooks"), STOP_REPORTS)
+    load_id = load_id or tables.source_fingerprint(spark, source)
+    return tables.append_batch(plan.clean_stops(reports), f"{workspace(spark, folder)}/stops_from_workbooks", load_id)
 
 
 def stops_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:

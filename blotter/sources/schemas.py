@@ -45,10 +45,13 @@ FORCE_SUBJECTS = (
 
 SENTIMENT_LEXICON = "word string, weight int"
 
+STOP_WORKBOOKS = "workbook_id bigint, file_name string, content binary"
+
 RAW_TABLES = {
     "shooting_incidents": SHOOTING_INCIDENTS,
     "stop_reports": STOP_REPORTS,
     "force_incidents": FORCE_INCIDENTS,
     "force_subjects": FORCE_SUBJECTS,
     "sentiment_lexicon": SENTIMENT_LEXICON,
+    "stop_workbooks": STOP_WORKBOOKS,
 }

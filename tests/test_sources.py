@@ -4,6 +4,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.session import workspace
 from blotter.sources import tables
 from blotter.sources.files import csv_scan, csv_sink, read_raw
 from blotter.sources.jdbc import jdbc_write
@@ -122,16 +123,18 @@ def test_stop_workbooks_load_cleaned(spark, tmp_path):
         z.writestr("xl/workbook.xml", _WORKBOOK)
         z.writestr("xl/_rels/workbook.xml.rels", _RELS)
         z.writestr("xl/worksheets/sheet1.xml", sheet)
-    target = str(tmp_path / "clean")
-    out = stops_workbook_load(spark, str(book / "*.xlsx"), target)
+    spark.read.format("binaryFile").load(str(book)).selectExpr(
+        "1L AS workbook_id", "'stops.xlsx' AS file_name", "content"
+    ).write.parquet(str(book / "stop_workbooks.parquet"))
+    out = stops_workbook_load(spark, str(book))
     got = {r["STOP_ID"]: r for r in out.collect()}
     assert got[1]["SUSPECT_RACE_DESCRIPTION"] == "ASIAN/PACIFIC ISLANDER"
     assert got[1]["STOP_LOCATION_PATROL_BORO_NAME"] == "MANHATTAN" and got[1]["FRISKED_FLAG"] == 1
     assert got[1]["STOP_FRISK_DATE"] == dt.date(2023, 1, 1)
     assert got[2]["SUSPECT_RACE_DESCRIPTION"] is None and got[2]["FRISKED_FLAG"] == 0
     assert got[2]["STOP_LOCATION_PATROL_BORO_NAME"] == "STATEN ISLAND"
-    stops_workbook_load(spark, str(book / "*.xlsx"), target)
-    assert spark.read.parquet(target).count() == 2
+    stops_workbook_load(spark, str(book))
+    assert spark.read.parquet(f"{workspace(spark, str(book))}/stops_from_workbooks").count() == 2
 
 
 def test_fingerprint_follows_the_files_of_a_delivery(spark, tmp_path):
