@@ -25,5 +25,6 @@ def catalog() -> dict[str, Callable]:
 
 # Module-level functions that are building blocks of the jobs, not jobs themselves.
 _HELPERS = {
-    "clean", "current", "lexicon", "merged_pairs", "model_path", "stops_stream_windowed_watermark",
+    "clean", "current", "lexicon", "merged_pairs", "merged_table", "model_path",
+    "shootings_csv_load", "stops_stream_windowed_watermark",
 }

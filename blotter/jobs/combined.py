@@ -8,7 +8,10 @@ from blotter import rules
 from blotter.jobs.force import CURRENT_FORCE_INCIDENTS_SQL, PATROL_BOROUGH_CASE
 from blotter.jobs.shootings import CLEAN_SHOOTINGS_SQL
 from blotter.jobs.stops import CURRENT_STOPS_SQL
+from blotter.jobs import force, shootings, stops
 from blotter.plans import combined as plan
+from blotter.session import workspace
+from blotter.sources import tables
 from blotter.sources.files import read_raw
 
 
@@ -29,6 +32,24 @@ def monthly_summary_2023(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stored_tables_report_book(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the three datasets once, store them, and make all count reports from the stored tables.
+
+    Each table is written beside its earlier version and then takes its place.
+    """
+    stored = f"{workspace(spark, folder)}/report_book"
+    return plan.report_book(
+        tables.replace_versioned(shootings.clean(spark, folder), f"{stored}/shootings"),
+        tables.replace_versioned(stops.clean(spark, folder), f"{stored}/stops"),
+        force.force_merge_load(spark, folder),
+    )
+
+
+def stops_around_shootings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops per day in the precinct of a shooting, from two weeks before it to two weeks after."""
+    return plan.stops_around_shootings(shootings.clean(spark, folder), stops.current(spark, folder))
+
+
 def placeholder_audit(spark: SparkSession, folder: str) -> DataFrame:
     return plan.placeholder_audit(
         read_raw(spark, folder, "shooting_incidents"),
@@ -97,3 +118,32 @@ PLACEHOLDER_AUDIT_SQL = "\nUNION ALL\n".join(
         _audit_sql("force_subjects", rules.FORCE_UNKNOWN_GENDER, None, only="Subject_Gender"),
     ]
 )
+
+
+def _book_page(report: str, sql: str, category: str, series: str = "NULL") -> str:
+    return f"SELECT '{report}' AS report, {category} AS category, CAST({series} AS VARCHAR) AS series, count FROM ({sql}) r"
+
+
+STORED_TABLES_REPORT_BOOK_SQL = "\nUNION ALL\n".join([
+    _book_page("shootings_by_perp_race", shootings.SHOOTINGS_BY_PERP_RACE_SQL, "PERP_RACE"),
+    _book_page("shootings_by_borough", shootings.SHOOTINGS_BY_BOROUGH_SQL, "BORO"),
+    _book_page("arrests_by_month", stops.ARRESTS_BY_MONTH_SQL, "month"),
+    _book_page("arrests_by_borough", stops.ARRESTS_BY_BOROUGH_SQL, "STOP_LOCATION_BORO_NAME"),
+    _book_page("stops_by_month", stops.STOPS_BY_MONTH_SQL, "month"),
+    _book_page("force_by_basis", force.FORCE_BY_BASIS_SQL, "ForceType", "BasisForEncounter"),
+    _book_page("force_suspicious", force.FORCE_SUSPICIOUS_SQL, "ForceType"),
+    _book_page("force_black_crime_in_progress", force.FORCE_BLACK_CRIME_IN_PROGRESS_SQL, "ForceType"),
+    _book_page("force_hispanic_suspicious", force.FORCE_HISPANIC_SUSPICIOUS_SQL, "ForceType"),
+    _book_page("force_asian_suspicious", force.FORCE_ASIAN_SUSPICIOUS_SQL, "ForceType"),
+])
+
+STOPS_AROUND_SHOOTINGS_SQL = f"""
+WITH t AS (SELECT STOP_LOCATION_PRECINCT AS p, STOP_FRISK_DATE AS d FROM ({CURRENT_STOPS_SQL}) c WHERE STOP_FRISK_DATE IS NOT NULL),
+s AS (SELECT DISTINCT INCIDENT_KEY, PRECINCT AS p, OCCUR_DATE AS d FROM ({CLEAN_SHOOTINGS_SQL}) c
+      WHERE OCCUR_DATE - 14 >= (SELECT min(d) FROM t) AND OCCUR_DATE + 14 <= (SELECT max(d) FROM t)),
+o AS (SELECT CAST(unnest(generate_series(-14, 14)) AS INT) AS day_offset),
+n AS (SELECT day_offset, count(*) AS stops FROM o, s JOIN t ON s.p = t.p WHERE t.d = s.d + day_offset GROUP BY 1)
+SELECT day_offset, (SELECT count(*) FROM s) AS shootings, coalesce(stops, 0) AS stops,
+  coalesce(stops, 0) / nullif((SELECT count(*) FROM s), 0) AS stops_per_shooting
+FROM o LEFT JOIN n USING (day_offset) ORDER BY 1
+"""

@@ -28,10 +28,14 @@ def merged_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return plan.merge_force(_incidents(spark, folder), _subjects(spark, folder))
 
 
+def merged_table(spark: SparkSession, folder: str) -> str:
+    """Where the versions of the merged force table lie."""
+    return f"{workspace(spark, folder)}/force_pairs"
+
+
 def force_merge_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean both tables, join them and overwrite the merged force table."""
-    target = f"{workspace(spark, folder)}/force_pairs"
-    return tables.overwrite(merged_pairs(spark, folder), target)
+    """Clean both tables, join them and replace the merged force table."""
+    return tables.replace_versioned(merged_pairs(spark, folder), merged_table(spark, folder))
 
 
 def force_pairs_keyless(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +66,7 @@ def force_unmatched_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine subject rows that join no incident into their own table."""
     target = f"{workspace(spark, folder)}/force_subjects_quarantine"
     rows = plan.unmatched_subjects(_incidents(spark, folder), _subjects(spark, folder))
-    return tables.overwrite(rows, target)
+    return tables.replace_versioned(rows, target)
 
 
 def force_by_basis(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from blotter import rules
 from blotter.plans import shootings as plan
 from blotter.session import workspace
 from blotter.sources import tables
-from blotter.sources.files import read_raw
+from blotter.sources.files import csv_scan, read_raw
+from blotter.sources.schemas import SHOOTING_INCIDENTS
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,14 +21,30 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shootings_clean_load(spark: SparkSession, folder: str, load_id: str | None = None) -> DataFrame:
-    """Clean the raw records and append them to the clean shootings table as one load.
+    """Clean the raw records and append them to the clean shootings table.
 
-    The load id defaults to a fingerprint of the source file, so running the
-    same delivery again replaces its rows instead of appending them twice.
+    Only files that no earlier run has loaded are cleaned and stored; the rows
+    of the whole delivery are returned. With a ``load_id`` of one's own, the
+    delivery is one load, which replaces an earlier one of that id.
     """
     target = f"{workspace(spark, folder)}/shootings_clean"
-    load_id = load_id or tables.source_fingerprint(spark, f"{folder.rstrip('/')}/shooting_incidents.parquet")
-    return tables.append_batch(clean(spark, folder), target, load_id)
+    if load_id:
+        return tables.append_batch(clean(spark, folder), target, load_id)
+    source = f"{folder.rstrip('/')}/shooting_incidents.parquet"
+    reader = spark.read.schema(SHOOTING_INCIDENTS)
+    return tables.append_new_files(spark, source, lambda files: plan.clean_shootings(reader.parquet(*files)), target)
+
+
+def shootings_csv_load(spark: SparkSession, extract: str, line_breaks: bool = True) -> DataFrame:
+    """Clean the shooting extract, a folder of CSV files with headers, and append it to the clean shootings table.
+
+    As for the Parquet delivery, files that are already stored aren't loaded again. See
+    :func:`blotter.sources.files.csv_scan` for ``line_breaks``.
+    """
+    def read(files: list[str]) -> DataFrame:
+        return plan.clean_shootings(csv_scan(spark, files, SHOOTING_INCIDENTS, line_breaks))
+
+    return tables.append_new_files(spark, extract, read, f"{workspace(spark, extract)}/shootings_clean")
 
 
 def shootings_idempotent_reload(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +61,14 @@ def shootings_idempotent_reload(spark: SparkSession, folder: str) -> DataFrame:
     return tables.replace_versioned(merged.distinct(), target)
 
 
+def shootings_near_repeats(spark, folder):
+    return plan.near_repeats(clean(spark, folder))
+
+
+def shooting_hot_spots(spark, folder):
+    return plan.hot_spots(plan.map_points(clean(spark, folder)))
+
+
 def shootings_by_perp_race(spark, folder):
     return plan.by_perp_race(clean(spark, folder))
 
@@ -91,7 +116,7 @@ def shootings_top_locations(spark, folder):
 def shootings_date_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count valid, missing and invalid dates; quarantine the invalid rows for review."""
     raw = _raw(spark, folder)
-    tables.overwrite(plan.invalid_dates(raw), f"{workspace(spark, folder)}/shootings_invalid_dates")
+    tables.replace_versioned(plan.invalid_dates(raw), f"{workspace(spark, folder)}/shootings_invalid_dates")
     return plan.date_audit(raw)
 
 
@@ -246,3 +271,24 @@ c AS (
 SELECT zoom, cell_x, cell_y, count(*) AS count, avg(Latitude) AS lat, avg(Longitude) AS lon
 FROM c GROUP BY 1, 2, 3
 """
+
+SHOOTINGS_NEAR_REPEATS_SQL = f"""
+WITH p AS (SELECT DISTINCT INCIDENT_KEY AS k, OCCUR_DATE AS d, radians(Latitude) AS a, radians(Longitude) AS o FROM {_C}
+           WHERE OCCUR_DATE IS NOT NULL AND Latitude IS NOT NULL AND Longitude IS NOT NULL),
+near AS (SELECT p.k, q.k AS other, p.d - q.d AS days FROM p JOIN p q ON p.k <> q.k AND p.d - q.d BETWEEN 1 AND 14
+         AND 2 * 6371000 * asin(sqrt(sin((p.a - q.a) / 2) ^ 2 + cos(p.a) * cos(q.a) * sin((p.o - q.o) / 2) ^ 2)) <= 400)
+SELECT k AS INCIDENT_KEY, count(DISTINCT other) AS earlier_incidents, CAST(min(days) AS INT) AS days_since_last
+FROM (SELECT DISTINCT k FROM p) LEFT JOIN near USING (k) GROUP BY 1
+"""
+
+SHOOTING_HOT_SPOTS_SQL = f"""
+WITH p AS (SELECT INCIDENT_KEY, CAST(floor(256 * 2 ^ 14 * (Longitude + 180) / 360 / 64) AS BIGINT) AS x,
+  CAST(floor(256 * 2 ^ 14 * (1 - asinh(tan(radians(greatest(least(Latitude, 85.0511), -85.0511)))) / pi()) / 2 / 64) AS BIGINT) AS y
+  FROM {_C} WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL),
+c AS (SELECT x, y, count(DISTINCT INCIDENT_KEY) AS i FROM p GROUP BY 1, 2),
+t AS (SELECT CAST(count(*) AS DOUBLE) AS n, CAST(sum(i) AS DOUBLE) AS s, CAST(sum(i * i) AS DOUBLE) AS q FROM c),
+l AS (SELECT c.x, c.y, c.i, CAST(sum(d.i) AS BIGINT) AS near, count(*) AS w FROM c JOIN c d
+      ON abs(c.x - d.x) <= 1 AND abs(c.y - d.y) <= 1 GROUP BY 1, 2, 3),
+z AS (SELECT *, (n * near - w * s) / nullif(sqrt((n * q - s * s) * w * (n - w) / nullif(n - 1, 0)), 0) AS z FROM l, t)
+SELECT x AS cell_x, y AS cell_y, i AS incidents, near AS nearby, z AS z_score, coalesce(z > 1.96, FALSE) AS hot FROM z
+"""

@@ -11,7 +11,7 @@ from blotter.plans import stops as plan
 from blotter.session import workspace
 from blotter.sources import tables
 from blotter.sources.files import read_raw
-from blotter.sources.schemas import STOP_REPORTS
+from blotter.sources.schemas import STOP_REPORTS, STOP_WORKBOOKS
 from blotter.sources.workbook import parse_workbooks
 
 
@@ -31,27 +31,30 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
     return plan.current_stops(_raw(spark, folder))
 
 
-def stops_clean_load(spark: SparkSession, folder: str, load_id: str | None = None) -> DataFrame:
-    """Clean every stop report version and append them to the clean stops table as one load.
+def stops_clean_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean every stop report version and append them to the clean stops table.
 
-    As for shootings, the default load id fingerprints the source file, so a
-    rerun of the same delivery does not duplicate rows.
+    As for shootings, only files that no earlier run has loaded are stored.
     """
-    load_id = load_id or tables.source_fingerprint(spark, f"{folder.rstrip('/')}/stop_reports.parquet")
-    return tables.append_batch(clean(spark, folder), f"{workspace(spark, folder)}/stops_clean", load_id)
+    source, target = f"{folder.rstrip('/')}/stop_reports.parquet", f"{workspace(spark, folder)}/stops_clean"
+    reader = spark.read.schema(STOP_REPORTS)
+    return tables.append_new_files(spark, source, lambda files: plan.clean_stops(reader.parquet(*files)), target)
 
 
-def stops_workbook_load(spark: SparkSession, folder: str, load_id: str | None = None) -> DataFrame:
-    """Load stop reports delivered as ``.xlsx`` workbooks: parse, clean and append them as one load.
+def stops_workbook_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load stop reports delivered as ``.xlsx`` workbooks: parse, clean and append them.
 
     ``stop_workbooks`` holds one workbook per row. The workbooks name no
-    arrival time, so ``ingested_at`` stays NULL. Loading a delivery again
-    replaces its rows.
+    arrival time, so ``ingested_at`` stays NULL. Files that are already stored
+    aren't loaded again.
     """
-    source = f"{folder.rstrip('/')}/stop_workbooks.parquet"
-    reports = parse_workbooks(read_raw(spark, folder, "stop_workbooks"), STOP_REPORTS)
-    load_id = load_id or tables.source_fingerprint(spark, source)
-    return tables.append_batch(plan.clean_stops(reports), f"{workspace(spark, folder)}/stops_from_workbooks", load_id)
+    source, target = f"{folder.rstrip('/')}/stop_workbooks.parquet", f"{workspace(spark, folder)}/stops_from_workbooks"
+
+    def read(files: list[str]) -> DataFrame:
+        books = spark.read.schema(STOP_WORKBOOKS).parquet(*files)
+        return plan.clean_stops(parse_workbooks(books, STOP_REPORTS))
+
+    return tables.append_new_files(spark, source, read, target)
 
 
 def stops_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +64,18 @@ def stops_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     return tables.replace_versioned(merged, target)
 
 
+def stop_change_log(spark, folder):
+    return plan.change_log(_raw(spark, folder))
+
+
+def stops_frisk_disparity_adjusted(spark, folder):
+    return plan.frisk_disparity(current(spark, folder))
+
+
+def stops_monthly_figures_as_known(spark, folder):
+    return plan.monthly_figures_as_known(clean(spark, folder))
+
+
 def arrests_by_month(spark, folder):
     return plan.arrests_by_month(clean(spark, folder))
 
@@ -342,3 +357,38 @@ FROM ({_scored_text_sql(f"SELECT * FROM {_CURRENT}", "DEMEANOR_OF_PERSON_STOPPED
                         {"arrested": "CASE WHEN SUSPECT_ARRESTED_FLAG = 'Y' THEN 1 ELSE 0 END"})}) s
 GROUP BY 1, 2
 """
+
+_COMPARED = [c.split()[0] for c in STOP_REPORTS.split(", ") if c.split()[0] not in ("STOP_ID", "ingested_at")]
+
+STOP_CHANGE_LOG_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM stop_reports),
+n AS (SELECT *, row_number() OVER (PARTITION BY STOP_ID ORDER BY ingested_at) AS k FROM v),
+both_versions AS (SELECT a AS old, b AS new FROM n a JOIN n b ON a.STOP_ID = b.STOP_ID AND a.k + 1 = b.k)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT new.STOP_ID AS STOP_ID, new.ingested_at AS ingested_at, '{c}' AS column_name,
+  CAST(old."{c}" AS VARCHAR) AS old_value, CAST(new."{c}" AS VARCHAR) AS new_value
+FROM both_versions WHERE old."{c}" IS DISTINCT FROM new."{c}\""""
+    for c in _COMPARED
+)
+
+STOPS_FRISK_DISPARITY_ADJUSTED_SQL = f"""
+WITH s AS (SELECT SUSPECT_RACE_DESCRIPTION AS r, STOP_LOCATION_PRECINCT AS p, SUSPECTED_CRIME_DESCRIPTION AS c,
+  count(*) AS n, count(*) FILTER (FRISKED_FLAG = 1) AS f FROM ({CURRENT_STOPS_SQL}) x WHERE r IS NOT NULL GROUP BY ALL),
+j AS (SELECT s.r, sum(s.f * w.n / (s.n + w.n)) AS a, sum(w.f * s.n / (s.n + w.n)) AS b
+      FROM s JOIN s w ON w.r = 'WHITE' AND s.p IS NOT DISTINCT FROM w.p AND s.c IS NOT DISTINCT FROM w.c GROUP BY 1),
+t AS (SELECT r, CAST(sum(n) AS BIGINT) AS stops, CAST(sum(f) AS BIGINT) AS frisked FROM s GROUP BY 1)
+SELECT t.r AS SUSPECT_RACE_DESCRIPTION, t.stops, t.frisked,
+  (t.frisked / t.stops) / nullif((SELECT frisked / stops FROM t WHERE r = 'WHITE'), 0) AS crude_ratio, a / nullif(b, 0) AS adjusted_ratio
+FROM t LEFT JOIN j ON t.r = j.r
+"""
+
+STOPS_MONTHLY_FIGURES_AS_KNOWN_SQL = f"""
+WITH v AS (SELECT DISTINCT STOP_ID, ingested_at, STOP_FRISK_DATE, SUSPECT_ARRESTED_FLAG FROM {_CLEAN}),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(ingested_at)), date_trunc('month', max(ingested_at)), INTERVAL 1 MONTH)) AS DATE)
+      AS known_month FROM v),
+k AS (SELECT m.known_month, v.* FROM m JOIN v ON v.ingested_at < m.known_month + INTERVAL 1 MONTH
+      QUALIFY row_number() OVER (PARTITION BY m.known_month, STOP_ID ORDER BY ingested_at DESC) = 1)
+SELECT CAST(date_trunc('month', STOP_FRISK_DATE) AS DATE) AS stop_month, known_month, count(*) AS stops,
+  count(*) FILTER (SUSPECT_ARRESTED_FLAG = 'Y') AS arrests
+FROM k WHERE STOP_FRISK_DATE IS NOT NULL GROUP BY 1, 2
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import rules
-from blotter.jobs.force import FORCE_PAIRS_SQL
+from blotter.jobs.force import FORCE_PAIRS_SQL, merged_pairs, merged_table
 from blotter.jobs.shootings import CLEAN_SHOOTINGS_SQL
 from blotter.jobs.stops import CURRENT_STOPS_SQL
 from blotter.session import workspace
@@ -61,11 +61,20 @@ def stops_stream_arrests_by_month(spark: SparkSession, folder: str) -> DataFrame
 
 
 def force_stream_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    checkpoint, table = _paths(spark, folder, "force_pairs")
+    """Append arriving incident-subject pairs to the merged force table.
+
+    A new stream starts a new version of that table and keeps adding to it.
+    """
+    checkpoint, noted = _paths(spark, folder, "force_pairs")
+    if not tables.exists(spark, f"{noted}/_SUCCESS"):
+        version = tables.open_version(spark, merged_table(spark, folder))
+        spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(noted)
+    table = spark.read.schema("version string").parquet(noted).first()["version"]
     incidents = _stream(spark, folder, "force_incidents", schemas.FORCE_INCIDENTS)
     subjects = _stream(spark, folder, "force_subjects", schemas.FORCE_SUBJECTS)
     inc.force_pairs_stream(incidents, subjects, checkpoint, table)
-    return spark.read.parquet(table)
+    tables.publish_version(spark, table)
+    return spark.read.schema(merged_pairs(spark, folder).schema).parquet(table)
 
 
 def stops_stream_windowed_watermark(spark: SparkSession, arrivals: str, checkpoint: str, table: str) -> DataFrame:

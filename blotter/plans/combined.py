@@ -8,6 +8,7 @@ the final joins only ever meet tables of at most a dozen rows.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from blotter import rules
 from blotter.functions.cleaning import recode, strict_date
+from blotter.operators.relational import fill_from_dimension
 from blotter.plans import force as force_plan
 from blotter.plans import shootings as shooting_plan
 from blotter.plans import stops as stop_plan
@@ -24,6 +26,70 @@ def _borough_dimension(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(b,) for b in rules.BOROUGHS], "borough string")
 
 
+def report_book(shootings: DataFrame, stops: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ten count reports over clean shootings, clean stops and merged force pairs, as one long table.
+
+    ``report`` names the report, ``category`` and ``series`` what it counts by.
+    """
+    progress, suspicious = "CRIME/VIOLATION IN PROGRESS", "SUSPICIOUS ACTIVITY"
+    reports = {
+        "shootings_by_perp_race": (shooting_plan.by_perp_race(shootings), "PERP_RACE"),
+        "shootings_by_borough": (shooting_plan.by_borough(shootings), "BORO"),
+        "arrests_by_month": (stop_plan.arrests_by_month(stops), "month"),
+        "arrests_by_borough": (stop_plan.arrests_by_borough(stops), "STOP_LOCATION_BORO_NAME"),
+        "stops_by_month": (stop_plan.stops_by_month(stops), "month"),
+        "force_by_basis": (force_plan.force_by_basis(pairs), "ForceType"),
+        "force_suspicious": (force_plan.cohort_by_force_type(pairs, suspicious), "ForceType"),
+        "force_black_crime_in_progress": (force_plan.cohort_by_force_type(pairs, progress, "BLACK"), "ForceType"),
+        "force_hispanic_suspicious": (force_plan.cohort_by_force_type(pairs, suspicious, "HISPANIC"), "ForceType"),
+        "force_asian_suspicious": (
+            force_plan.cohort_by_force_type(pairs, suspicious, "ASIAN/PACIFIC ISLANDER"), "ForceType"
+        ),
+    }
+    return reduce(DataFrame.unionAll, [
+        counts.select(
+            F.lit(name).alias("report"), F.col(category).alias("category"),
+            (F.col("BasisForEncounter") if name == "force_by_basis" else F.lit(None).cast("string")).alias("series"),
+            "count",
+        )
+        for name, (counts, category) in reports.items()
+    ])
+
+
+def stops_around_shootings(shootings: DataFrame, stops: DataFrame, days: int = 14) -> DataFrame:
+    """Stops in a shooting's precinct on each day around it, summed over all shootings.
+
+    Only shootings whose whole window lies within the dates of the stops are
+    used. Both sides are counted per precinct and day before they meet, so a busy
+    precinct joins as many rows as a quiet one.
+    """
+    stopped = stops.where(F.col("STOP_FRISK_DATE").isNotNull())
+    span = stopped.agg(F.struct(F.min("STOP_FRISK_DATE").alias("first"), F.max("STOP_FRISK_DATE").alias("last"))).scalar()
+    daily = stopped.groupBy(
+        F.col("STOP_LOCATION_PRECINCT").alias("_precinct"), F.col("STOP_FRISK_DATE").alias("_day")
+    ).agg(F.count(F.lit(1)).alias("_stops"))
+    used = (
+        shootings.select("INCIDENT_KEY", "PRECINCT", "OCCUR_DATE").distinct()
+        .withColumn("_span", span)
+        .where(
+            (F.date_sub("OCCUR_DATE", days) >= F.col("_span.first")) & (F.date_add("OCCUR_DATE", days) <= F.col("_span.last"))
+        )
+        .groupBy("PRECINCT", "OCCUR_DATE").agg(F.count(F.lit(1)).alias("_shootings"))
+    )
+    offsets = used.withColumn("day_offset", F.explode(F.sequence(F.lit(-days), F.lit(days))))
+    near = offsets.join(
+        daily, (F.col("PRECINCT") == F.col("_precinct")) & (F.date_add("OCCUR_DATE", F.col("day_offset")) == F.col("_day")), "left"
+    )
+    counts = near.groupBy("day_offset").agg(
+        F.sum("_shootings").alias("shootings"), F.sum(F.col("_shootings") * F.col("_stops")).alias("stops")
+    )
+    every = shootings.sparkSession.range(-days, days + 1).select(F.col("id").cast("int").alias("day_offset"))
+    return fill_from_dimension(every, counts, ["day_offset"], ["shootings", "stops"]).select(
+        F.col("day_offset").cast("int").alias("day_offset"), "shootings", "stops",
+        F.when(F.col("shootings") > 0, F.col("stops") / F.col("shootings")).alias("stops_per_shooting"),
+    ).orderBy("day_offset")
+
+
 def borough_summary(shootings_raw: DataFrame, stops_raw: DataFrame, incidents_raw: DataFrame) -> DataFrame:
     """Per borough: distinct shooting incidents, current stops and current force incidents."""
     spark = shootings_raw.sparkSession

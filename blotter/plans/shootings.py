@@ -150,11 +150,76 @@ def approx_incidents_by_year_borough(clean: DataFrame) -> DataFrame:
     return approx_distinct(clean, [F.year("OCCUR_DATE").alias("year"), "BORO"], KEY, "incidents_est")
 
 
-def map_points(clean: DataFrame) -> DataFrame:
-    """One labelled point per row with both coordinates present (NaN counts as missing)."""
+def map_points(clean: DataFrame, *more: str) -> DataFrame:
+    """One labelled point per row with both coordinates present (NaN counts as missing), and ``more`` columns."""
     lat, lon = F.col("Latitude"), F.col("Longitude")
     has_both = lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
-    return clean.where(has_both).select(KEY, "Latitude", "Longitude", F.col("LOCATION_DESC").alias("label"))
+    return clean.where(has_both).select(KEY, "Latitude", "Longitude", F.col("LOCATION_DESC").alias("label"), *more)
+
+
+def near_repeats(clean: DataFrame, metres: float = 400.0, days: int = 14) -> DataFrame:
+    """For each located and dated incident, the other incidents near it in the ``days`` before.
+
+    Places become points in space, whose straight distance is never above the
+    one along the ground. Each earlier incident is dealt to its cell of space and
+    time, and each incident looks only into the cells that its reach touches, so
+    no neighbour is missed at a cell's edge, a borough's or the date line.
+    """
+    radius = 6_371_000.0
+    lat, lon = F.radians("Latitude"), F.radians("Longitude")
+    day = F.unix_date("OCCUR_DATE")
+    located = map_points(clean.where("OCCUR_DATE IS NOT NULL"), "OCCUR_DATE").select(
+        KEY, day.alias("day"), (radius * F.cos(lat) * F.cos(lon)).alias("x"), (radius * F.cos(lat) * F.sin(lon)).alias("y"),
+        (radius * F.sin(lat)).alias("z"),
+    ).distinct()
+    size = {"x": 2 * metres, "y": 2 * metres, "z": 2 * metres, "day": 2 * days}
+    cell = {f"cell_{c}": F.floor(F.col(c) / width) for c, width in size.items()}
+    earlier = located.select(*[F.col(c).alias(f"other_{c}") for c in located.columns], *[v.alias(k) for k, v in cell.items()])
+    looking = located
+    for axis, (before, after) in {**dict.fromkeys("xyz", (metres, metres)), "day": (days, -1)}.items():
+        first, last = F.floor((F.col(axis) - before) / size[axis]), F.floor((F.col(axis) + after) / size[axis])
+        looking = looking.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+    straight = F.sqrt(sum((F.col(c) - F.col(f"other_{c}")) ** 2 for c in "xyz"))
+    along_ground = 2 * radius * F.asin(F.least(straight / (2 * radius), F.lit(1.0)))
+    apart = F.col("day") - F.col("other_day")
+    found = (
+        looking.join(earlier, list(cell))
+        .where((F.col(KEY) != F.col(f"other_{KEY}")) & apart.between(1, days) & (along_ground <= metres))
+        .groupBy(KEY).agg(F.countDistinct(f"other_{KEY}").alias("earlier_incidents"), F.min(apart).alias("days_since_last"))
+    )
+    return located.select(KEY).distinct().join(found, KEY, "left").select(
+        KEY, F.coalesce("earlier_incidents", F.lit(0)).cast("bigint").alias("earlier_incidents"),
+        F.col("days_since_last").cast("int").alias("days_since_last"),
+    )
+
+
+def hot_spots(points: DataFrame, zoom: int = 14, cell_px: int = 64) -> DataFrame:
+    """Map cells whose surroundings hold more incidents than chance explains (Getis-Ord statistic).
+
+    Each cell hands its incidents to itself and its eight neighbours, so one
+    aggregate finds every neighbourhood without a join.
+    """
+    cells = points.groupBy(
+        F.floor(pixel_x(F.col("Longitude"), zoom) / cell_px).cast("bigint").alias("cell_x"),
+        F.floor(pixel_y(F.col("Latitude"), zoom) / cell_px).cast("bigint").alias("cell_y"),
+    ).agg(F.countDistinct(KEY).alias("incidents"))
+    near = cells.select("*", F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("dx")).select(
+        "*", F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("dy")
+    )
+    summed = near.groupBy((F.col("cell_x") + F.col("dx")).alias("cell_x"), (F.col("cell_y") + F.col("dy")).alias("cell_y")).agg(
+        F.max(F.expr("if(dx = 0 and dy = 0, incidents, null)")).alias("incidents"),
+        F.sum("incidents").alias("nearby"), F.count(F.lit(1)).cast("double").alias("w"),
+    ).where("incidents is not null")
+    incidents = F.col("incidents").cast("double")
+    totals = cells.agg(
+        F.struct(F.count(F.lit(1)).cast("double").alias("n"), F.sum(incidents).alias("t"), F.sum(incidents**2).alias("q"))
+    ).scalar()
+    spread = F.expr("sqrt((all.n * all.q - all.t * all.t) * w * (all.n - w) / nullif(all.n - 1, 0))")
+    return (
+        summed.withColumn("all", totals)
+        .withColumn("z_score", F.expr("all.n * nearby - w * all.t") / F.nullif(spread, F.lit(0.0)))
+        .select("cell_x", "cell_y", "incidents", "nearby", "z_score", F.coalesce(F.col("z_score") > 1.96, F.lit(False)).alias("hot"))
+    )
 
 
 def map_clusters(

@@ -9,7 +9,7 @@ that order, so a placeholder flag ends as 0 rather than NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter import rules
@@ -221,3 +221,77 @@ def category_modes(clean: DataFrame, cols=rules.ARREST_CATEGORIES) -> DataFrame:
         F.col("m.value").alias("value"),
         F.coalesce(F.col("m.count"), F.lit(0)).cast("bigint").alias("count"),
     )
+
+
+def change_log(raw: DataFrame) -> DataFrame:
+    """Every field that a later version of a stop changed, with its old and new value as text.
+
+    Few stops are ever corrected. They are found from their ids and arrival
+    times alone, and only their versions are compared column by column.
+    """
+    arrivals = raw.groupBy(KEY).agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
+    corrected = arrivals.where("first < last").select(KEY)
+    versions = raw.join(corrected, KEY, "left_semi").dropDuplicates([KEY, "ingested_at"])
+    compared = [c for c in raw.columns if c not in (KEY, "ingested_at")]
+    before = Window.partitionBy(KEY).orderBy("ingested_at")
+    texts = versions.select(KEY, "ingested_at", F.array(*[F.col(sql_name(c)).cast("string") for c in compared]).alias("new"))
+    both = texts.withColumn("old", F.lag("new").over(before)).where("old is not null")
+    fields = both.select(KEY, "ingested_at", "old", F.posexplode("new").alias("k", "new_value"))
+    return fields.select(
+        KEY, "ingested_at", F.array(*map(F.lit, compared))[F.col("k")].alias("column_name"),
+        F.col("old")[F.col("k")].alias("old_value"), "new_value",
+    ).where("not old_value <=> new_value")
+
+
+def frisk_disparity(current: DataFrame) -> DataFrame:
+    """Frisk rates per race against those of white people: overall, and among like stops.
+
+    Like stops share their precinct and suspected crime; the adjusted ratio is
+    the Mantel-Haenszel ratio of frisk rates over them.
+    """
+    stopped = current.where(F.col(RACE).isNotNull())
+    like = stopped.groupBy("STOP_LOCATION_PRECINCT", "SUSPECTED_CRIME_DESCRIPTION", RACE).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_is_one("FRISKED_FLAG")).alias("f")
+    )
+    together = Window.partitionBy("STOP_LOCATION_PRECINCT", "SUSPECTED_CRIME_DESCRIPTION")
+    white = F.col(RACE) == "WHITE"
+    paired = like.withColumns({"m": F.max(F.when(white, F.col("n"))).over(together), "g": F.max(F.when(white, F.col("f"))).over(together)})
+    by_race = paired.groupBy(RACE).agg(
+        F.sum("n").alias("stops"), F.sum("f").alias("frisked"),
+        F.sum(F.expr("f * m / (n + m)")).alias("a"), F.sum(F.expr("g * n / (n + m)")).alias("b"),
+    )
+    # One row per race is left, so all of them fit one window.
+    rate = F.max(F.when(white, F.col("frisked") / F.col("stops"))).over(Window.partitionBy())
+    return by_race.select(
+        RACE, "stops", "frisked",
+        (F.col("frisked") / F.col("stops") / F.nullif(rate, F.lit(0.0))).alias("crude_ratio"),
+        (F.col("a") / F.nullif("b", F.lit(0.0))).alias("adjusted_ratio"),
+    )
+
+
+def monthly_figures_as_known(clean: DataFrame) -> DataFrame:
+    """Stops and arrests of each month as they were known at the end of each month since.
+
+    A version adds its stop to a month's figures when it arrives, and takes it
+    away again when the next one does. Summing these changes gives every
+    state without comparing versions with months.
+    """
+    version = F.struct(F.trunc("STOP_FRISK_DATE", "month").alias("stop_month"), F.coalesce(arrested(), F.lit(False)).cast("int").alias("arrest"))
+    known = clean.groupBy(KEY, F.trunc("ingested_at", "month").alias("known_month")).agg(F.max_by(version, "ingested_at").alias("v"))
+    following = F.lead("known_month").over(Window.partitionBy(KEY).orderBy("known_month"))
+    changes = known.withColumn("next", following).where("v.stop_month is not null").select(
+        F.col("v.stop_month").alias("stop_month"), F.col("v.arrest").alias("arrest"),
+        F.explode(F.expr("map_filter(map(1, known_month, -1, next), (k, m) -> m is not null)")).alias("change", "known_month"),
+    )
+    monthly = changes.groupBy("stop_month", "known_month").agg(
+        F.sum("change").alias("stops"), F.sum(F.col("change") * F.col("arrest")).alias("arrests")
+    )
+    # From here on there is at most one row per pair of months.
+    series = Window.partitionBy("stop_month").orderBy("known_month")
+    last = clean.agg(F.trunc(F.max("ingested_at"), "month")).scalar()
+    states = monthly.withColumns({
+        "until": F.coalesce(F.add_months(F.lead("known_month").over(series), -1), last),
+        **{c: F.sum(c).over(series).cast("bigint") for c in ("stops", "arrests")},
+    })
+    months = F.explode(F.sequence("known_month", "until", F.expr("interval 1 month"))).alias("known_month")
+    return states.where("stops > 0").select("stop_month", months, "stops", "arrests")

@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources.schemas import RAW_TABLES
 
+# Quotes inside a text are doubled, as spreadsheets and databases write them, and lines end in a line feed.
+CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n"}
+
+# What a field without any characters reads as before it becomes NULL; a quoted empty text stays a text.
+_NO_FIELD = "\x00null"
+
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table, ``<folder>/<name>.parquet``, with its declared schema."""
@@ -19,18 +25,18 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def csv_scan(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame:
-    """Read CSV files with a header row.
+def csv_scan(spark: SparkSession, path: str, schema: str | None = None, line_breaks: bool = True, **options) -> DataFrame:
+    """Read CSV files with a header row each, without losing anything that :func:`csv_sink` wrote.
 
-    With ``schema`` the types are declared and no inference job runs; without
-    it Spark infers types from the contents, which costs a full extra pass.
+    With ``schema`` the types are declared, no inference job runs, and files
+    whose header names other columns are refused. Without it Spark infers types
+    from the contents, which costs a full extra pass. If no text holds a line
+    break, ``line_breaks=False`` lets Spark split large files over several tasks.
     """
-    reader = spark.read.option("header", True)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+    options = {**CSV_DIALECT, "multiLine": line_breaks, "nullValue": _NO_FIELD, **options}
+    if schema is None:
+        return spark.read.options(inferSchema=True, **options).csv(path)
+    return spark.read.schema(schema).options(**{"enforceSchema": False, "mode": "FAILFAST", **options}).csv(path)
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -43,7 +49,7 @@ def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """
     (
         df.write.mode(mode)
-        .option("header", True)
+        .options(**CSV_DIALECT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

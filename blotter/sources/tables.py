@@ -1,16 +1,16 @@
-"""Parquet tables in a shared folder: append, overwrite, and versioned replacement.
+"""Parquet tables in a shared folder: append, and versioned replacement.
 
 The clean tables are plain Parquet folders so that any Spark job (or other
-engine) can read them. Three write disciplines cover the jobs:
+engine) can read them. Two write disciplines cover the jobs:
 
-* ``append_batch`` adds one load as its own ``load_id`` partition. A rerun of
-  the same load id replaces only that partition, never duplicating rows.
-* ``overwrite`` replaces a table in place (Spark's ``overwrite`` mode).
+* ``append_new_files`` adds what the new files of a delivery hold as one
+  ``load_id`` partition, and notes which files it has loaded. Running it again
+  loads nothing twice, and a file that joins a delivery adds only its own rows.
 * ``replace_versioned`` writes a complete new version beside the old ones and
   makes it current only once Spark has committed it (its ``_SUCCESS`` marker
   exists). A job that dies half way leaves the previous version current, so a
   rerun after a crash yields the same table as one clean run. Readers always
-  see a whole version.
+  see a whole version, and results handed out earlier stay as they are.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOAD_ID = "load_id"
+_NOTED_FILES = f"file string, {LOAD_ID} string"
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
@@ -52,22 +54,32 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     return sorted(found)
 
 
-def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """An id of a source's contents: the path, size and modification time of each of its files.
+def source_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The data files of a source by an id made of each one's path, size and modification time.
 
-    ``path`` is a file, a folder or a glob. An unchanged source keeps its id;
-    a new, rewritten or removed file gives another.
+    ``path`` is a file, a folder or a glob. A rewritten file gets another id.
     """
     fs, hpath, _ = _fs(spark, path)
-    files = []
+    files = {}
     for root in fs.globStatus(hpath) or []:
         found = fs.listFiles(root.getPath(), True)
         while found.hasNext():
             f = found.next()
-            files.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+            if not f.getPath().getName().startswith(("_", ".")):
+                files[f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}"] = str(f.getPath())
+    return files
+
+
+def _id_of(files) -> str:
+    # A letter first, so a partition value is never read back as a number.
     return "L" + hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
 
 
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """An id of a source's contents, which changes with every new, rewritten or removed file."""
+    return _id_of(source_files(spark, path))
+
+
 def current_version_path(spark: SparkSession, path: str) -> str | None:
     committed = [n for n, done in _versions(spark, path) if done]
     return f"{path}/v={committed[-1]}" if committed else None
@@ -92,6 +104,20 @@ def replace_versioned(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def open_version(spark: SparkSession, path: str) -> str:
+    """Make the folder of the next version of the table at ``path``, for a job that fills it step by step."""
+    fs, _, jvm = _fs(spark, path)
+    target = f"{path}/v={max([0, *(n for n, _ in _versions(spark, path))]) + 1}"
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
+    return target
+
+
+def publish_version(spark: SparkSession, version: str) -> None:
+    """Let readers of its table see a version that was filled step by step."""
+    fs, _, jvm = _fs(spark, version)
+    fs.create(jvm.org.apache.hadoop.fs.Path(version, "_SUCCESS"), True).close()
+
+
 def append_batch(df: DataFrame, path: str, load_id: str | None = None) -> DataFrame:
     """Append ``df`` to the table at ``path`` as partition ``load_id``; return that batch.
 
@@ -99,7 +125,6 @@ def append_batch(df: DataFrame, path: str, load_id: str | None = None) -> DataFr
     replaces its partition instead of adding its rows a second time.
     """
     spark = df.sparkSession
-    # A letter first, so the partition value is never read back as a number.
     load_id = load_id or f"L{uuid.uuid4().hex}"
     (
         df.withColumn(LOAD_ID, F.lit(load_id))
@@ -108,13 +133,32 @@ def append_batch(df: DataFrame, path: str, load_id: str | None = None) -> DataFr
         .partitionBy(LOAD_ID)
         .parquet(path)
     )
-    # Declared, since a delivery without rows leaves no file to read the schema from.
-    stored = T.StructType([*df.schema.fields, T.StructField(LOAD_ID, T.StringType())])
-    batch = spark.read.schema(stored).parquet(path).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
-    return batch.select(*df.columns)
+    return _stored(spark, path, df).where(F.col(LOAD_ID) == load_id).select(*df.columns)
+
 
+def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table of all loads; its schema is declared, since loads without rows leave no file to read it from."""
+    return spark.read.schema(T.StructType([*like.schema.fields, T.StructField(LOAD_ID, T.StringType())])).parquet(path)
 
-def overwrite(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+def append_new_files(
+    spark: SparkSession, source: str, read: Callable[[list[str]], DataFrame], path: str
+) -> DataFrame:
+    """Append the files of ``source`` that the table at ``path`` lacks; return the rows of all its files.
+
+    ``read`` gives the rows of some files. New files are noted under
+    ``<path>_files`` once their rows are stored. A load that died before that
+    is not read from there, and running it again replaces it.
+    """
+    files, noted = source_files(spark, source), f"{path}_files"
+    loads: dict[str, str] = {}
+    if exists(spark, noted):
+        loads = dict(map(tuple, spark.read.schema(_NOTED_FILES).parquet(noted).collect()))
+    if new := sorted(files.keys() - loads.keys()):
+        load_id = _id_of(new)
+        append_batch(read([files[f] for f in new]), path, load_id)
+        spark.createDataFrame([(f, load_id) for f in new], _NOTED_FILES).coalesce(1).write.mode("append").parquet(noted)
+        loads |= dict.fromkeys(new, load_id)
+    rows = read([*files.values()])
+    wanted = sorted({loads[f] for f in files})
+    return _stored(spark, path, rows).where(F.col(LOAD_ID).isin(wanted)).select(*rows.columns) if wanted else rows

@@ -6,6 +6,8 @@ from tests.oracle import assert_same
 CASES = [
     ("borough_summary", jobs.BOROUGH_SUMMARY_SQL, True),
     ("monthly_summary_2023", jobs.MONTHLY_SUMMARY_2023_SQL, True),
+    ("stored_tables_report_book", jobs.STORED_TABLES_REPORT_BOOK_SQL, False),
+    ("stops_around_shootings", jobs.STOPS_AROUND_SHOOTINGS_SQL, True),
     ("placeholder_audit", jobs.PLACEHOLDER_AUDIT_SQL, False),
 ]
 

@@ -6,6 +6,8 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     ("shootings_clean_load", jobs.CLEAN_SHOOTINGS_SQL, False),
+    ("shootings_near_repeats", jobs.SHOOTINGS_NEAR_REPEATS_SQL, False),
+    ("shooting_hot_spots", jobs.SHOOTING_HOT_SPOTS_SQL, False),
     ("shootings_idempotent_reload", jobs.SHOOTINGS_IDEMPOTENT_RELOAD_SQL, False),
     ("shootings_by_perp_race", jobs.SHOOTINGS_BY_PERP_RACE_SQL, False),
     ("shootings_by_borough", jobs.SHOOTINGS_BY_BOROUGH_SQL, False),

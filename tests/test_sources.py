@@ -149,3 +149,45 @@ def test_fingerprint_follows_the_files_of_a_delivery(spark, tmp_path):
 
 def test_a_delivery_without_rows_loads_as_an_empty_batch(spark, tmp_path):
     assert tables.append_batch(spark.range(0), str(tmp_path / "t"), "Lnone").count() == 0
+
+
+def test_csv_files_keep_every_text(spark, tmp_path):
+    # Made-up texts that a careless dialect would alter.
+    texts = [None, "", " ", "  lead", "trail ", 'q"uote', '"', '""', '"x"', "back\\slash", "\\", '\\"', "a,b", "line\nbreak", "cr\rx",
+             "crlf\r\nx", "\n", "#c", "null", "NaN", "007", "1e5", "é中🙂", "\ufeffbom", "\tx", 'a"\n"b', '","', "x" * 50_000]
+    rows = [(i, a, b, value) for i, (a, b, value) in enumerate((x, y, v) for x in texts for y in (None, "", x) for v in (None, 0.1 + 0.2))]
+    schema = "k bigint, a string, b string, d double"
+    out = str(tmp_path / "csv")
+    csv_sink(spark.createDataFrame(rows, schema).repartition(4), out)
+    assert sorted(map(tuple, csv_scan(spark, out, schema).collect()), key=lambda r: r[0]) == rows
+    with pytest.raises(Exception, match="(?i)header"):
+        csv_scan(spark, out, "k bigint, a string, other string, d double").collect()
+
+
+def test_a_new_file_adds_only_its_own_rows(spark, tmp_path):
+    source, table, read = str(tmp_path / "delivery"), str(tmp_path / "table"), []
+
+    def rows(files):
+        read.append(len(files))
+        return spark.read.schema("id bigint").parquet(*files)
+
+    def load():
+        return sorted(r["id"] for r in tables.append_new_files(spark, source, rows, table).collect())
+
+    spark.range(3).coalesce(1).write.parquet(source)
+    assert load() == load() == [0, 1, 2] and spark.read.parquet(table).count() == 3
+    spark.range(5, 7).coalesce(1).write.mode("append").parquet(source)
+    read.clear()
+    assert load() == [0, 1, 2, 5, 6] and spark.read.parquet(table).count() == 5
+    assert read[0] == 1
+    # A load that died before its files were noted is replaced, not added to.
+    spark.range(9, 10).coalesce(1).write.mode("append").parquet(source)
+    new = sorted(tables.source_files(spark, source).keys() - {r["file"] for r in spark.read.parquet(f"{table}_files").collect()})
+    tables.append_batch(spark.range(9, 10), table, tables._id_of(new))
+    assert load() == [0, 1, 2, 5, 6, 9] and spark.read.parquet(table).count() == 6
+
+
+def test_report_inputs_stay_as_they_were_when_tables_are_replaced(spark, tmp_path):
+    first = tables.replace_versioned(spark.range(3), str(tmp_path / "t"))
+    tables.replace_versioned(spark.range(5), str(tmp_path / "t"))
+    assert first.count() == 3

@@ -9,6 +9,9 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     ("stops_clean_load", jobs.CLEAN_STOPS_SQL, False),
+    ("stop_change_log", jobs.STOP_CHANGE_LOG_SQL, False),
+    ("stops_frisk_disparity_adjusted", jobs.STOPS_FRISK_DISPARITY_ADJUSTED_SQL, False),
+    ("stops_monthly_figures_as_known", jobs.STOPS_MONTHLY_FIGURES_AS_KNOWN_SQL, False),
     ("stops_upsert_latest", jobs.CURRENT_STOPS_SQL, False),
     ("arrests_by_month", jobs.ARRESTS_BY_MONTH_SQL, True),
     ("stops_by_month", jobs.STOPS_BY_MONTH_SQL, True),

@@ -11,6 +11,15 @@ CASES = [
 ]
 
 
+def test_stream_pairs_are_the_merged_force_table(spark, odd):
+    from blotter.jobs import force
+    from blotter.sources import tables
+
+    streamed = jobs.force_stream_pairs(spark, odd)
+    stored = tables.read_current(spark, force.merged_table(spark, odd))
+    assert stored.exceptAll(streamed).count() == 0 and stored.count() == streamed.count() > 0
+
+
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_stream_converges_to_batch_result_and_restart_changes_nothing(spark, request, which, name, sql, ordered):
