@@ -55,11 +55,8 @@ def force_clean_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def force_incidents_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the incident versions into the current incidents table, newest version per key."""
-    from blotter.operators.versions import merge_latest
-
     target = f"{workspace(spark, folder)}/force_incidents_current"
-    merged = merge_latest(tables.read_current(spark, target), _incidents(spark, folder), plan.KEY)
-    return tables.replace_versioned(merged, target)
+    return tables.merge_by_range(_incidents(spark, folder), target, plan.KEY, plan.current_incidents)
 
 
 def force_unmatched_subjects(spark: SparkSession, folder: str) -> DataFrame:

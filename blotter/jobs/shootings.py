@@ -50,15 +50,11 @@ def shootings_csv_load(spark: SparkSession, extract: str, line_breaks: bool = Tr
 def shootings_idempotent_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the distinct cleaned rows into a deduplicated clean shootings table.
 
-    The new version is the distinct union of the current version and this
-    load, written beside it and made current only once complete, so reruns and
-    restarts converge on the same table.
+    Rows that are stored already change nothing, so reruns and restarts converge on the same table.
     """
-    target = f"{workspace(spark, folder)}/shootings_dedup"
-    incoming = clean(spark, folder)
-    current = tables.read_current(spark, target)
-    merged = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
-    return tables.replace_versioned(merged.distinct(), target)
+    return tables.merge_by_range(
+        clean(spark, folder), f"{workspace(spark, folder)}/shootings_dedup", plan.KEY, DataFrame.distinct
+    )
 
 
 def shootings_near_repeats(spark, folder):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter import rules
 from blotter.operators.text import text_polarity, sentiment_score
-from blotter.operators.versions import merge_latest
+from blotter.operators.versions import latest_per_key
 from blotter.plans import stops as plan
 from blotter.session import workspace
 from blotter.sources import tables
@@ -60,8 +60,7 @@ def stops_workbook_load(spark: SparkSession, folder: str) -> DataFrame:
 def stops_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Merge cleaned stop versions into the current stops table, newest version per stop."""
     target = f"{workspace(spark, folder)}/stops_current"
-    merged = merge_latest(tables.read_current(spark, target), clean(spark, folder), plan.KEY)
-    return tables.replace_versioned(merged, target)
+    return tables.merge_by_range(clean(spark, folder), target, plan.KEY, lambda rows: latest_per_key(rows, plan.KEY))
 
 
 def stop_change_log(spark, folder):

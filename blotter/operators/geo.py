@@ -1,116 +1,88 @@
 """Distance-based marker clustering of map points, as an interactive map does it.
 
-An interactive map merges markers that lie within a pixel radius (80 px by
-default) of a cluster at the current zoom: markers are visited one by one and
-each joins the nearest cluster in reach, else starts a new one. Run over all
-points in one place that is a sequential pass, so it is split in two stages:
+At each zoom level, markers within a pixel radius of a cluster's centre join
+that cluster. The heaviest marker is a centre first, then the heaviest of those
+out of its reach, and so on; every marker joins the nearest centre.
 
-1. **JVM pre-aggregation.** At each zoom, points are folded into fine cells of
-   ``radius / 4`` pixels (count and centroid per cell). However many points
-   there are, a cell is one weighted marker, so what follows is bounded by the
-   map area, not by the data volume.
-2. **Greedy clustering per block.** Fine cells are grouped into square blocks
-   of ``block_radii`` radii and each block is clustered by ``applyInPandas``:
-   cells in falling count order join the nearest cluster centre within the
-   radius (a radius-sized grid finds candidates) or start a new cluster.
-   A block holds at most ``(4 * block_radii)^2`` cells, so no group can grow
-   with the data, and a hot spot costs no more than any other block.
+Run marker by marker, that is a sequential pass over the whole map. Here all
+zoom levels and the whole map are clustered at once, in rounds: a marker that
+outweighs all undecided ones in reach becomes a centre, and those in its reach
+are decided. The centres are exactly those of the sequential pass, and no block
+or tile edge keeps neighbours apart.
 
-Clusters do not cross block edges: markers on either side of an edge stay
-apart, as tiles of a tiled cluster layer do.
+Points are first folded into fine cells of a fraction of the radius, from the
+finest zoom to the coarser ones. A cell is one weighted marker, so the rounds
+are bounded by the area of the map, not by the number of points.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import pixel_x, pixel_y
+from blotter.session import ensure_checkpoint_dir
 
-CLUSTER_SCHEMA = (
-    "zoom int, block_x bigint, block_y bigint, cluster int, count bigint, lat double, lon double"
-)
+# Fine cells along a radius.
+CELLS_PER_RADIUS = 4
 
 
-def _greedy_clusters(radius: float):
-    import numpy as np
-    import pandas as pd
+def _in_reach(markers: DataFrame, others: DataFrame, radius_px: float) -> DataFrame:
+    """Pairs of a marker and one of ``others`` (with the prefix ``other_``) at most a radius apart at their zoom."""
+    tile = [F.floor(F.col(c) / radius_px) for c in ("px", "py")]
+    around = F.sequence(F.lit(-1), F.lit(1))
+    looking = markers.select("*", tile[0].alias("_x"), tile[1].alias("_y"))
+    looking = looking.withColumn("_x", F.explode(F.transform(around, lambda d: F.col("_x") + d)))
+    looking = looking.withColumn("_y", F.explode(F.transform(around, lambda d: F.col("_y") + d)))
+    held = others.select("zoom", tile[0].alias("_x"), tile[1].alias("_y"), *[F.col(c).alias(f"other_{c}") for c in ("fx", "fy", "count", "px", "py")])
+    distance = F.hypot(F.col("px") - F.col("other_px"), F.col("py") - F.col("other_py"))
+    pairs = looking.join(held, ["zoom", "_x", "_y"]).withColumn("distance", distance)
+    return pairs.where(F.col("distance") <= radius_px).drop("_x", "_y")
 
-    def cluster(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["count", "px", "py"], ascending=[False, True, True], kind="stable")
-        centres_x, centres_y, weights, lat_sum, lon_sum = [], [], [], [], []
-        grid: dict[tuple[int, int], list[int]] = {}
-        for px, py, n, slat, slon in pdf[["px", "py", "count", "lat_sum", "lon_sum"]].itertuples(index=False):
-            gx, gy = math.floor(px / radius), math.floor(py / radius)
-            best, best_d = -1, radius * radius
-            for dx in (-1, 0, 1):
-                for dy in (-1, 0, 1):
-                    for c in grid.get((gx + dx, gy + dy), ()):
-                        d = (centres_x[c] - px) ** 2 + (centres_y[c] - py) ** 2
-                        if d <= best_d:
-                            best, best_d = c, d
-            if best < 0:
-                best = len(weights)
-                centres_x.append(px)
-                centres_y.append(py)
-                weights.append(0)
-                lat_sum.append(0.0)
-                lon_sum.append(0.0)
-                grid.setdefault((gx, gy), []).append(best)
-            weights[best] += int(n)
-            lat_sum[best] += float(slat)
-            lon_sum[best] += float(slon)
-        first = pdf.iloc[0]
-        w = np.asarray(weights, dtype="int64")
-        return pd.DataFrame(
-            {
-                "zoom": int(first["zoom"]),
-                "block_x": int(first["block_x"]),
-                "block_y": int(first["block_y"]),
-                "cluster": np.arange(len(w), dtype="int32"),
-                "count": w,
-                "lat": np.asarray(lat_sum) / w,
-                "lon": np.asarray(lon_sum) / w,
-            }
-        )
 
-    return cluster
+def _fine_cells(points: DataFrame, lat: str, lon: str, zooms: list[int], radius_px: float) -> DataFrame:
+    """Weighted markers per zoom, with centroids in pixels; coarser zooms fold the cells of the finest."""
+    finest, fine = max(zooms), radius_px / CELLS_PER_RADIUS
+    at = points.select(
+        F.col(lat).alias("lat"), F.col(lon).alias("lon"),
+        pixel_x(F.col(lon), finest).alias("px"), pixel_y(F.col(lat), finest).alias("py"),
+    )
+    sums = ["lat", "lon", "px", "py"]
+    cells = at.groupBy(F.floor(F.col("px") / fine).alias("fx"), F.floor(F.col("py") / fine).alias("fy")).agg(
+        F.count(F.lit(1)).alias("count"), *[F.sum(c).alias(c) for c in sums]
+    )
+    folded = cells.withColumn("zoom", F.explode(F.array(*map(F.lit, zooms))))
+    shrunk = F.pow(F.lit(2.0), finest - F.col("zoom"))
+    folded = folded.groupBy("zoom", F.floor(F.col("fx") / shrunk).alias("fx"), F.floor(F.col("fy") / shrunk).alias("fy")).agg(
+        F.sum("count").alias("count"), *[F.sum(c).alias(c) for c in sums]
+    )
+    return folded.withColumns({c: F.col(c) / F.col("count") / shrunk for c in ("px", "py")})
 
 
 def marker_clusters(
-    points: DataFrame,
-    lat: str = "Latitude",
-    lon: str = "Longitude",
-    zooms=(10, 12, 14),
-    radius_px: float = 80.0,
-    block_radii: int = 8,
+    points: DataFrame, lat: str = "Latitude", lon: str = "Longitude", zooms: Iterable[int] = range(19), radius_px: float = 80.0
 ) -> DataFrame:
-    """Clusters per zoom: ``zoom, block_x, block_y, cluster, count, lat, lon`` (centroids in degrees)."""
-    fine = radius_px / 4.0
-    block = radius_px * block_radii
-    per_zoom = points.select(lat, lon, F.explode(F.array(*[F.lit(int(z)) for z in zooms])).alias("zoom"))
-    projected = per_zoom.select(
-        "zoom",
-        F.col(lat).alias("lat"),
-        F.col(lon).alias("lon"),
-        pixel_x(F.col(lon), F.col("zoom")).alias("px"),
-        pixel_y(F.col(lat), F.col("zoom")).alias("py"),
-    )
-    cells = projected.groupBy(
-        "zoom", F.floor(F.col("px") / fine).alias("fx"), F.floor(F.col("py") / fine).alias("fy")
-    ).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.sum("lat").alias("lat_sum"),
-        F.sum("lon").alias("lon_sum"),
-        F.avg("px").alias("px"),
-        F.avg("py").alias("py"),
-    )
-    blocks = cells.withColumns(
-        {
-            "block_x": F.floor(F.col("fx") * fine / block).cast("bigint"),
-            "block_y": F.floor(F.col("fy") * fine / block).cast("bigint"),
-        }
+    """Clusters per zoom: ``zoom, cluster_x, cluster_y, count, lat, lon``.
+
+    ``cluster_x`` and ``cluster_y`` name the fine cell of the centre, ``lat``
+    and ``lon`` are the mean place of the cluster's points.
+    """
+    ensure_checkpoint_dir(points.sparkSession)
+    markers = _fine_cells(points, lat, lon, sorted(set(zooms)), radius_px).checkpoint()
+    key = ["zoom", "fx", "fy"]
+    # Ties go by cell, so that one of any two markers always outweighs the other.
+    heavier = F.struct("other_count", "other_fx", "other_fy") > F.struct("count", "fx", "fy")
+    undecided, centres = markers, markers.limit(0)
+    while not undecided.isEmpty():
+        beaten = _in_reach(undecided, undecided, radius_px).where(heavier).select(*key).distinct()
+        new = undecided.join(beaten, key, "left_anti").checkpoint()
+        reached = _in_reach(undecided, new, radius_px).select(*key).distinct()
+        undecided = undecided.join(reached, key, "left_anti").checkpoint()
+        centres = centres.unionByName(new)
+    nearest = Window.partitionBy(*key).orderBy("distance", "other_fx", "other_fy")
+    joined = _in_reach(markers, centres, radius_px).withColumn("_rank", F.row_number().over(nearest)).where("_rank = 1")
+    return joined.groupBy("zoom", F.col("other_fx").alias("cluster_x"), F.col("other_fy").alias("cluster_y")).agg(
+        F.sum("count").alias("count"), (F.sum("lat") / F.sum("count")).alias("lat"), (F.sum("lon") / F.sum("count")).alias("lon")
     )
-    return blocks.groupBy("zoom", "block_x", "block_y").applyInPandas(_greedy_clusters(radius_px), CLUSTER_SCHEMA)

@@ -249,8 +249,8 @@ def map_clusters(
     )
 
 
-def marker_clusters(points: DataFrame, zooms=(10, 12, 14)) -> DataFrame:
-    """Distance-based marker clusters of the map points at each zoom (80-pixel radius)."""
+def marker_clusters(points: DataFrame) -> DataFrame:
+    """Distance-based marker clusters of the map points at every zoom of the interactive map (80-pixel radius)."""
     from blotter.operators.geo import marker_clusters as cluster
 
-    return cluster(points, "Latitude", "Longitude", zooms=zooms)
+    return cluster(points)

@@ -1,7 +1,7 @@
-"""Parquet tables in a shared folder: append, and versioned replacement.
+"""Parquet tables in a shared folder: append, versioned replacement, and merging.
 
 The clean tables are plain Parquet folders so that any Spark job (or other
-engine) can read them. Two write disciplines cover the jobs:
+engine) can read them. Three write disciplines cover the jobs:
 
 * ``append_new_files`` adds what the new files of a delivery hold as one
   ``load_id`` partition, and notes which files it has loaded. Running it again
@@ -11,6 +11,8 @@ engine) can read them. Two write disciplines cover the jobs:
   exists). A job that dies half way leaves the previous version current, so a
   rerun after a crash yields the same table as one clean run. Readers always
   see a whole version, and results handed out earlier stay as they are.
+* ``merge_by_range`` merges new and corrected records into a table of current
+  ones, and rewrites only the ranges of record numbers that they belong to.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOAD_ID = "load_id"
+KEY_RANGE = "key_range"
+
+# So many record numbers share a folder. The latest versions of that many records fit a few files.
+KEYS_PER_RANGE = 1_000_000
 _NOTED_FILES = f"file string, {LOAD_ID} string"
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -141,6 +147,35 @@ def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(T.StructType([*like.schema.fields, T.StructField(LOAD_ID, T.StringType())])).parquet(path)
 
 
+def merge_by_range(
+    incoming: DataFrame, path: str, key: str, settle: Callable[[DataFrame], DataFrame], keys: int = KEYS_PER_RANGE
+) -> DataFrame:
+    """Merge rows into a table kept in ranges of its whole-number ``key``; return the table.
+
+    ``settle`` decides which rows of one key stay, given those stored and those
+    that came in. Only ranges with incoming keys are read and written, to new
+    folders; the others keep their files. Record numbers rise over time, so a
+    delivery touches the latest ranges and the few that its corrections belong to.
+
+    The table at ``path`` lists each range's folder. Its next version makes all
+    new folders current at once, so a job that dies before changes nothing.
+    """
+    spark, schema = incoming.sparkSession, incoming.schema
+    key_range = F.coalesce(F.expr(f"`{key}` div {keys}"), F.lit(-1)).alias(KEY_RANGE)
+    listed = read_current(spark, path)
+    folders = dict(map(tuple, listed.collect())) if listed else {}
+    touched = [r[KEY_RANGE] for r in incoming.select(key_range).distinct().collect()]
+    if touched:
+        stored = [folders[r] for r in touched if r in folders]
+        rows = incoming.unionByName(spark.read.schema(schema).parquet(*stored)) if stored else incoming
+        written = f"{path}_ranges/{uuid.uuid4().hex}"
+        settle(rows).select("*", key_range).repartition(KEY_RANGE).write.partitionBy(KEY_RANGE).parquet(written)
+        folders |= {r: f"{written}/{KEY_RANGE}={r}" for r in touched}
+        listing = spark.createDataFrame(sorted(folders.items()), f"{KEY_RANGE} long, folder string")
+        replace_versioned(listing.coalesce(1), path)
+    return spark.read.schema(schema).parquet(*folders.values()) if folders else incoming
+
+
 def append_new_files(
     spark: SparkSession, source: str, read: Callable[[list[str]], DataFrame], path: str
 ) -> DataFrame:

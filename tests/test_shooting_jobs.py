@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,55 +84,44 @@ def test_cluster_counts_sum_to_points(spark, sf001):
     assert all(r[1] == points for r in per_zoom)
 
 
-def _brute_marker_clusters(points, zoom, radius=80.0, block_radii=8):
-    """Plain-Python version of the two-stage clustering, for comparison."""
-    import math
-    from collections import defaultdict
-
-    w = 256 * 2 ** zoom
-    fine = radius / 4
-    cells = defaultdict(lambda: [0, 0.0, 0.0, 0.0, 0.0])
+def _brute_marker_clusters(points, zoom, finest=18, radius=80.0):
+    """Sizes of the clusters at one zoom, found marker by marker over the whole map."""
+    cells = {}
     for lat, lon in points:
-        la = max(min(lat, 85.0511), -85.0511)
-        px = w * (lon + 180) / 360
-        py = w * (1 - math.asinh(math.tan(math.radians(la))) / math.pi) / 2
-        c = cells[(math.floor(px / fine), math.floor(py / fine))]
-        c[0] += 1
-        c[1] += lat
-        c[2] += lon
-        c[3] += px
-        c[4] += py
-    blocks = defaultdict(list)
-    for (fx, fy), (n, slat, slon, spx, spy) in cells.items():
-        key = (math.floor(fx * fine / (radius * block_radii)), math.floor(fy * fine / (radius * block_radii)))
-        blocks[key].append((n, spx / n, spy / n, slat, slon))
-    out = []
-    for key, members in blocks.items():
-        members.sort(key=lambda m: (-m[0], m[1], m[2]))
-        centres = []
-        for n, px, py, slat, slon in members:
-            best, best_d = None, radius * radius
-            for c in centres:
-                d = (c[0] - px) ** 2 + (c[1] - py) ** 2
-                if d <= best_d:
-                    best, best_d = c, d
-            if best is None:
-                best = [px, py, 0, 0.0, 0.0]
-                centres.append(best)
-            best[2] += n
-            best[3] += slat
-            best[4] += slon
-        out += [(key, c[2]) for c in centres]
-    return sorted(out)
-
-
-def test_marker_clusters_match_brute_force(spark, sf001):
+        world = 256 * 2**finest
+        px = world * (lon + 180) / 360
+        py = world * (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) / 2
+        size = radius / 4 * 2 ** (finest - zoom)
+        n, x, y = cells.get(key := (math.floor(px / size), math.floor(py / size)), (0, 0.0, 0.0))
+        cells[key] = (n + 1, x + px / 2 ** (finest - zoom), y + py / 2 ** (finest - zoom))
+    markers = sorted(((n, key, x / n, y / n) for key, (n, x, y) in cells.items()), reverse=True)
+    centres = []
+    for marker in markers:
+        if all(math.hypot(marker[2] - c[2], marker[3] - c[3]) > radius for c in centres):
+            centres.append(marker)
+    sizes = Counter()
+    for n, _, x, y in markers:
+        sizes[min((math.hypot(x - c[2], y - c[3]), c[1]) for c in centres)[1]] += n
+    return sizes
+
+
+def test_marker_clusters_equal_a_pass_over_the_whole_map(spark, sf001):
     points = [(r[0], r[1]) for r in jobs.shooting_map_points(spark, sf001).select("Latitude", "Longitude").collect()]
     got = jobs.shooting_marker_clusters(spark, sf001).collect()
-    for zoom in (10, 12, 14):
-        mine = sorted(((r["block_x"], r["block_y"]), r["count"]) for r in got if r["zoom"] == zoom)
-        assert mine == _brute_marker_clusters(points, zoom)
-        assert sum(c for _, c in mine) == len(points)
+    assert {r["zoom"] for r in got} == set(range(19))
+    for zoom in (3, 10, 12, 14, 17):
+        found = {(r["cluster_x"], r["cluster_y"]): r["count"] for r in got if r["zoom"] == zoom}
+        assert found == _brute_marker_clusters(points, zoom) and sum(found.values()) == len(points)
+
+
+def test_two_markers_a_pixel_apart_share_a_cluster_wherever_they_lie(spark):
+    from blotter.operators.geo import marker_clusters
+
+    # Made-up pairs, each on its own and half a pixel to either side of a line where tiles of the map meet.
+    step = 360 / (256 * 2**12)
+    pairs = [(0.0, (k * 640 * step) + side * step / 2) for k in range(-20, 20) for side in (-1, 1)]
+    found = marker_clusters(spark.createDataFrame(pairs, "lat double, lon double"), "lat", "lon", zooms=[12]).collect()
+    assert len(found) == 40 and {r["count"] for r in found} == {2}
 
 
 def test_rerunning_the_same_delivery_does_not_duplicate(spark, odd):

@@ -191,3 +191,23 @@ def test_report_inputs_stay_as_they_were_when_tables_are_replaced(spark, tmp_pat
     first = tables.replace_versioned(spark.range(3), str(tmp_path / "t"))
     tables.replace_versioned(spark.range(5), str(tmp_path / "t"))
     assert first.count() == 3
+
+
+def test_merging_rewrites_only_the_ranges_it_touches(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "k bigint, v int, at int"
+
+    def merge(rows):
+        settle = lambda df: df.groupBy("k").agg(F.max_by("v", "at").alias("v"), F.max("at").alias("at"))
+        return tables.merge_by_range(spark.createDataFrame(rows, schema), path, "k", settle, keys=10)
+
+    def files(df):
+        return {*df.inputFiles()}
+
+    assert merge([]).count() == 0
+    first = merge([(k, 0, 1) for k in (-5, 1, 2, 15, 27)] + [(None, 7, 1)])
+    second = merge([(15, 1, 2), (1, 9, 0), (16, 2, 1), (15, 5, 1)])
+    assert sorted(map(tuple, second.collect()), key=str) == sorted(
+        [(-5, 0, 1), (1, 0, 1), (2, 0, 1), (15, 1, 2), (16, 2, 1), (27, 0, 1), (None, 7, 1)], key=str
+    )
+    assert len(files(first) & files(second)) == len(files(first)) - 2
+    assert merge([(15, 1, 2)]).count() == 7 and first.count() == 6
