@@ -49,15 +49,11 @@ def shootings_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame
 
 
 def stops_stream_arrests_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Arrests per month over the latest stop versions, kept up to date batch by batch.
-
-    Every micro-batch publishes the refreshed counts under ``.../published``;
-    the returned table is the state after the last batch.
-    """
-    checkpoint, table = _paths(spark, folder, "stop_arrest_deltas")
+    """Arrests per month over the latest stop versions; every micro-batch publishes the refreshed counts."""
+    checkpoint, published = _paths(spark, folder, "stop_arrests")
     stream = _stream(spark, folder, "stop_reports", schemas.STOP_REPORTS)
-    inc.stop_arrest_deltas_stream(stream, checkpoint, table, published=table.rsplit("/", 1)[0] + "/published")
-    return inc.arrests_by_month_from_deltas(_sink(spark, table, inc.STORED_DELTAS))
+    inc.stop_arrests_stream(stream, checkpoint, f"{published}_current", published)
+    return inc.latest_arrest_counts(_sink(spark, published, inc.MONTH_COUNTS))
 
 
 def force_stream_pairs(spark: SparkSession, folder: str) -> DataFrame:

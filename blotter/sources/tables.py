@@ -160,20 +160,45 @@ def merge_by_range(
     The table at ``path`` lists each range's folder. Its next version makes all
     new folders current at once, so a job that dies before changes nothing.
     """
-    spark, schema = incoming.sparkSession, incoming.schema
+    merge_ranges(incoming, path, key, settle, keys)
+    listed = read_current(incoming.sparkSession, path)
+    folders = [r["folder"] for r in listed.collect()] if listed else []
+    return _read_folders(incoming, folders)
+
+
+def merge_ranges(
+    incoming: DataFrame, path: str, key: str, settle: Callable[[DataFrame], DataFrame], keys: int = KEYS_PER_RANGE,
+    version: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """As :func:`merge_by_range`, but return the rows of the touched ranges before and after.
+
+    With a ``version``, the merge starts from the one before it and writes
+    exactly that one, so that a step which is run again gives the same.
+    """
+    spark = incoming.sparkSession
     key_range = F.coalesce(F.expr(f"`{key}` div {keys}"), F.lit(-1)).alias(KEY_RANGE)
-    listed = read_current(spark, path)
-    folders = dict(map(tuple, listed.collect())) if listed else {}
+    earlier = [n for n, done in _versions(spark, path) if done and (version is None or n < version)]
+    listed = spark.read.parquet(f"{path}/v={earlier[-1]}").collect() if earlier else []
+    folders = dict(map(tuple, listed))
     touched = [r[KEY_RANGE] for r in incoming.select(key_range).distinct().collect()]
-    if touched:
-        stored = [folders[r] for r in touched if r in folders]
-        rows = incoming.unionByName(spark.read.schema(schema).parquet(*stored)) if stored else incoming
-        written = f"{path}_ranges/{uuid.uuid4().hex}"
-        settle(rows).select("*", key_range).repartition(KEY_RANGE).write.partitionBy(KEY_RANGE).parquet(written)
-        folders |= {r: f"{written}/{KEY_RANGE}={r}" for r in touched}
-        listing = spark.createDataFrame(sorted(folders.items()), f"{KEY_RANGE} long, folder string")
-        replace_versioned(listing.coalesce(1), path)
-    return spark.read.schema(schema).parquet(*folders.values()) if folders else incoming
+    stored = _read_folders(incoming, [folders[r] for r in touched if r in folders])
+    if not touched:
+        return stored, stored
+    written = f"{path}_ranges/{uuid.uuid4().hex}"
+    merged = settle(incoming.unionByName(stored)).select("*", key_range)
+    merged.repartition(KEY_RANGE).write.partitionBy(KEY_RANGE).parquet(written)
+    new = {r: f"{written}/{KEY_RANGE}={r}" for r in touched}
+    listing = spark.createDataFrame(sorted((folders | new).items()), f"{KEY_RANGE} long, folder string").coalesce(1)
+    if version is None:
+        replace_versioned(listing, path)
+    else:
+        listing.write.mode("overwrite").parquet(f"{path}/v={version}")
+    return stored, _read_folders(incoming, [*new.values()])
+
+
+def _read_folders(like: DataFrame, folders: list[str]) -> DataFrame:
+    spark = like.sparkSession
+    return spark.read.schema(like.schema).parquet(*folders) if folders else spark.createDataFrame([], like.schema)
 
 
 def append_new_files(

@@ -21,13 +21,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from blotter import rules
 from blotter.operators.relational import fill_from_dimension, month_dimension
+from blotter.operators.versions import latest_per_key
 from blotter.plans import force as force_plan
 from blotter.plans import shootings as shooting_plan
 from blotter.plans import stops as stop_plan
+from blotter.sources import tables
 
 BATCH = "batch_id"
 
@@ -102,89 +103,41 @@ def shootings_daily_counts(partials: DataFrame) -> DataFrame:
 
 # Arrests per month over the latest version of each stop ----------------------------------------
 
-_VERSION_STATE = "ingested_at timestamp_ntz, counted boolean, month string"
-_DELTA_SCHEMA = "month string, delta long"
-STORED_DELTAS = f"{_DELTA_SCHEMA}, {BATCH} long"
+MONTH_COUNTS = f"month string, count long, {BATCH} long"
 
 
-def _latest_version_deltas(months):
-    """Per stop: compare the newest arriving version with the stored one and emit count changes.
+def stop_arrests_stream(raw_stream: DataFrame, checkpoint: str, current: str, published: str) -> None:
+    """Keep arrests per month up to date as stop versions arrive, in any order.
 
-    A newer version retracts the old one (-1 in its month, if it was an
-    arrest) and adds itself (+1, if it is an arrest). An older or equal
-    version changes nothing, so arrival order never matters.
+    ``current`` holds each stop's latest version. A micro-batch merges its own
+    stops into it, and the ranges it touches give the change of each month's
+    count. Added to the counts of the batch before, that is the snapshot which
+    the batch publishes. A batch that is run again starts from the same state.
     """
-    import numpy as np
-    import pandas as pd
-
-    valid = frozenset(months)
-
-    def update(key, batches, state):
-        newest = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            stamps = pdf["ingested_at"].to_numpy()
-            i = int(np.argmax(stamps))
-            if newest is None or stamps[i] > newest[0]:
-                newest = (stamps[i], bool(pdf["arrested"].iat[i]), pdf["MONTH2"].iat[i])
-        if newest is None:
-            return
-        stamp = pd.Timestamp(newest[0])
-        old = state.get if state.exists else None
-        if old is not None and not stamp > pd.Timestamp(old[0]):
-            return
-        months_out, deltas = [], []
-        if old is not None and old[1]:
-            months_out.append(old[2])
-            deltas.append(-1)
-        counted = newest[1] and newest[2] in valid
-        if counted:
-            months_out.append(newest[2])
-            deltas.append(1)
-        state.update((stamp.to_pydatetime(), counted, newest[2]))
-        if deltas:
-            yield pd.DataFrame({"month": months_out, "delta": deltas})
-
-    return update
-
-
-def stop_arrest_deltas_stream(raw_stream: DataFrame, checkpoint: str, table: str, published: str | None = None) -> None:
-    """Maintain per-month arrest count changes as stop versions arrive (state kept per stop).
-
-    Each micro-batch stores its per-month changes (at most a dozen rows) under
-    ``table``; with ``published`` it also writes the refreshed twelve-month
-    counts, summed from all stored changes, as that batch's snapshot.
-    """
-    versions = stop_plan.clean_stops(raw_stream).select(
-        stop_plan.KEY, "ingested_at", "MONTH2", F.coalesce(stop_plan.arrested(), F.lit(False)).alias("arrested")
-    )
-    deltas = versions.groupBy(stop_plan.KEY).applyInPandasWithState(
-        _latest_version_deltas(rules.MONTH_NAMES), _DELTA_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("month").agg(F.sum("delta").alias("delta"))
-
-    write_deltas = batch_writer(table, prepare, files=1)
+    month = F.when(stop_plan.arrested() & F.col("MONTH2").isin(*rules.MONTH_NAMES), F.col("MONTH2"))
+    versions = stop_plan.clean_stops(raw_stream).select(stop_plan.KEY, "ingested_at", month.alias("month"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_deltas(batch, batch_id)
-        if published:
-            counts = arrests_by_month_from_deltas(batch.sparkSession.read.schema(STORED_DELTAS).parquet(table))
-            batch_writer(published, lambda b: b, files=1)(counts, batch_id)
-
-    run_to_completion(
-        deltas.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    )
-
-
-def arrests_by_month_from_deltas(deltas: DataFrame) -> DataFrame:
-    counts = deltas.groupBy("month").agg(F.sum("delta").cast("bigint").alias("count"))
-    counts = counts.where(F.col("month").isin(*rules.MONTH_NAMES))
-    return fill_from_dimension(month_dimension(deltas.sparkSession), counts, ["month"], ["count"]).orderBy(
-        "month_no"
-    )
+        before, after = tables.merge_ranges(
+            batch, current, stop_plan.KEY, lambda rows: latest_per_key(rows, stop_plan.KEY), version=batch_id + 1
+        )
+        changes = after.select("month", F.lit(1).alias("n")).unionAll(before.select("month", F.lit(-1)))
+        if batch_id and tables.exists(batch.sparkSession, published):
+            earlier = batch.sparkSession.read.schema(MONTH_COUNTS).parquet(published).where(F.col(BATCH) < batch_id)
+            changes = changes.unionAll(latest_arrest_counts(earlier).select("month", "count"))
+        # At most twelve rows, stored first because they are written where the earlier ones are read.
+        counts = changes.where("month is not null").groupBy("month").agg(F.sum("n").alias("count")).collect()
+        snapshot = batch.sparkSession.createDataFrame(counts, "month string, count long")
+        batch_writer(published, latest_arrest_counts, files=1)(snapshot.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id)
+
+    run_to_completion(versions.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+
+
+def latest_arrest_counts(published: DataFrame) -> DataFrame:
+    """The newest snapshot of the published counts, as twelve months in calendar order."""
+    newest = published.groupBy("month").agg(F.max_by("count", BATCH).alias("count"))
+    dimension = month_dimension(published.sparkSession)
+    return fill_from_dimension(dimension, newest, ["month"], ["count"]).orderBy("month_no")
 
 
 # Incident-subject pairs from two streams ---------------------------------------------------------

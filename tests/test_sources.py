@@ -211,3 +211,16 @@ def test_merging_rewrites_only_the_ranges_it_touches(spark, tmp_path):
     )
     assert len(files(first) & files(second)) == len(files(first)) - 2
     assert merge([(15, 1, 2)]).count() == 7 and first.count() == 6
+
+
+def test_a_repeated_merge_step_starts_from_the_same_state(spark, tmp_path):
+    path, settle = str(tmp_path / "t"), lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
+
+    def step(rows, version):
+        sides = tables.merge_ranges(spark.createDataFrame(rows, "k bigint, v int"), path, "k", settle, 10, version)
+        return [sorted(map(tuple, side.collect())) for side in sides]
+
+    assert step([(1, 1), (20, 1)], 1) == [[], [(1, 1), (20, 1)]]
+    for _ in range(2):
+        assert step([(1, 5), (2, 1)], 2) == [[(1, 1)], [(1, 5), (2, 1)]]
+    assert step([(20, 7)], 3) == [[(20, 1)], [(20, 7)]]

@@ -58,11 +58,11 @@ def test_latest_version_wins_whatever_the_arrival_order(spark, tmp_path):
             row(2, 8, "Y", "April"), row(3, 4, "(null)", "May")]
     src = str(tmp_path / "arrivals")
     _write_parts(spark, rows, STOP_REPORTS, src, 3)
-    inc.stop_arrest_deltas_stream(
-        inc.read_stream(spark, f"{src}/*/*.parquet", STOP_REPORTS, max_files=1),
-        str(tmp_path / "ck"), str(tmp_path / "out"),
-    )
-    got = {r["month"]: r["count"] for r in inc.arrests_by_month_from_deltas(spark.read.parquet(str(tmp_path / "out"))).collect()}
+    stream = inc.read_stream(spark, f"{src}/*/*.parquet", STOP_REPORTS, max_files=1)
+    inc.stop_arrests_stream(stream, str(tmp_path / "ck"), str(tmp_path / "current"), str(tmp_path / "out"))
+    published = spark.read.parquet(str(tmp_path / "out"))
+    assert published.select("batch_id").distinct().count() == 3
+    got = {r["month"]: r["count"] for r in inc.latest_arrest_counts(published).collect()}
     assert got["March"] == 0 and got["April"] == 1 and got["May"] == 0
     assert sum(got.values()) == 1 and len(got) == 12
 
@@ -121,6 +121,6 @@ def test_arrest_counts_are_published_per_batch(spark, sf001):
     from blotter.session import workspace
 
     final = {r["month"]: r["count"] for r in jobs.stops_stream_arrests_by_month(spark, sf001).collect()}
-    published = spark.read.parquet(f"{workspace(spark, sf001)}/streams/stop_arrest_deltas/published")
+    published = spark.read.parquet(f"{workspace(spark, sf001)}/streams/stop_arrests/table")
     last = published.where(F.col("batch_id") == published.agg(F.max("batch_id")).first()[0])
     assert {r["month"]: r["count"] for r in last.collect()} == final
