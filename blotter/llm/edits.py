@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.buckets import bucket_links
 from blotter.llm.components import connected_groups
-from blotter.llm.tables import checkpointed
+from blotter.llm.tables import checkpointed, keeps_columns
 
 SAMPLES = 256
 SEED = 20_240_229
@@ -33,7 +33,7 @@ PERIOD = 1 << 14
 CLASSES = 64
 
 # Characters whose walks are taken side by side, which bounds the memory of a task.
-CHARACTERS_AT_ONCE = 4_000_000
+CHARACTERS_AT_ONCE = 2_000_000
 
 # With fewer texts than this, a step of all at once takes longer than a step of each. A text that
 # walks alone is taken in parts of so many characters.
@@ -73,7 +73,10 @@ def _walks(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, stay: np.
 
     Texts walk side by side until only the longest are left; these go on one by one.
     """
-    rows = (_mix(codes.astype(np.uint64)) >> np.uint64(58)).astype(np.int32) * PERIOD
+    rows = np.empty(len(codes), np.int32)
+    for first in range(0, len(codes), CHARACTERS_ALONE):
+        part = codes[first : first + CHARACTERS_ALONE].astype(np.uint64)
+        rows[first : first + CHARACTERS_ALONE] = (_mix(part) >> np.uint64(58)).astype(np.int32) * PERIOD
     order = np.argsort(-lengths, kind="stable")
     starts, falling = starts[order], -lengths[order]
     ends = np.zeros(len(codes), np.int64)
@@ -177,13 +180,14 @@ def edit_duplicates(prints: DataFrame, key: str, column: str, least_likeness: fl
     return prints.join(named, column).select(*prints.columns, "group_id")
 
 
+@keeps_columns("key", "text")
 def next_in_order(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Add ``next_text``, the text of the document with the next lower key.
 
     After the lowest key comes the highest. Null keys count as the lowest. The
     documents are dealt into ranges of keys; each range also gets the highest
     document of the one below, so texts are shuffled once and no task sees
-    more than its range.
+    more than its range. An earlier column of that name is replaced.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63)))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from blotter.llm.tables import checkpointed, running_totals
+from blotter.llm.tables import checkpointed, keeps_columns, running_totals
 
 # Relative error of a category's total at which the Newton steps end, and their highest number.
 TOLERANCE = 1e-9
@@ -67,7 +67,7 @@ def balanced_rates(cells: DataFrame, size: str, targets: Mapping[str, DataFrame]
         worst = 0.0
         for column, wanted in targets.items():
             now = rated.groupBy(F.col(column).alias("_category")).agg(F.sum(F.col(size) * F.exp("_log")).alias("_now"))
-            goal = wanted.select(F.col(column).alias("_goal_of"), F.col("target").alias("_target"))
+            goal = wanted.select(F.col(wanted.columns[0]).alias("_goal_of"), F.col("target").alias("_target"))
             # The curvature of the dual equals the present total, so this is the Newton step.
             step = F.when(F.col("_now") > 0, (F.col("_target") - F.col("_now")) / F.col("_now")).otherwise(0.0)
             steps = now.join(goal, _same("_category", "_goal_of"), "left").select(
@@ -102,17 +102,19 @@ def _copies(lots: pd.DataFrame) -> pd.DataFrame:
     return lots.assign(copies=copies)
 
 
+@keeps_columns("key", "size", "targets")
 def mix_to_targets(
     docs: DataFrame, key: str, size: str, targets: Mapping[str, DataFrame], max_rate: float = 3.0
 ) -> DataFrame:
     """Add ``copies``, how often the mix repeats each document, so that sizes near their targets.
 
-    ``targets`` maps category columns of ``docs`` to tables (category, target
-    size); a null category is one like any other, and one without a target
-    keeps its size where other columns allow. No document gets more than
-    ``max_rate`` copies, rounded up. A hash of the key deals the documents of
-    each size class into lots, and a lot's documents are copied alike, so reruns
-    agree. Null sizes count as 0. An empty table stays empty.
+    ``targets`` maps category columns of ``docs`` to tables of categories (their
+    first column) and ``target`` sizes. A null category is one like any other,
+    and one without a target keeps its size where other columns allow. No
+    document gets more than ``max_rate`` copies, rounded up. A hash of the key
+    deals the documents of each size class into lots, and a lot's documents are
+    copied alike, so reruns agree. Null sizes count as 0. An empty table stays
+    empty. An earlier column ``copies`` is replaced.
     """
     columns = list(targets)
     drawn = docs.withColumns({

@@ -4,7 +4,8 @@ Each task reads its part of the documents in shards of bounded size. A shard
 gets an inverted index with BM25 weights over its token ids. A window starts
 with a seed document; the index names the unused documents most like it, which
 fill the window one after another. What doesn't fit starts the next window, so
-only a task's last window is padded. No document leaves its task: nothing is
+only a task's last window is padded. Equal documents share a window only if no
+others are left. No document leaves its task: nothing is
 shuffled, and a lost task is repeated from its own input alone.
 """
 
@@ -17,6 +18,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from blotter.llm.tokens import TextEncoder
 
@@ -83,6 +85,7 @@ class _Windows:
     def __init__(self, length: int, first_id: int):
         self.length, self.sequence, self.offset = length, first_id, 0
         self.pieces: list[tuple] = []
+        self.held: set[np.uint64] = set()  # hashes of the documents in the open window
 
     def place(self, key, ids: np.ndarray) -> bool:
         """Put a document into the open window and as many more as it needs; tells if it opened another one."""
@@ -99,21 +102,26 @@ class _Windows:
 
 def _pack_shard(keys: list, docs: list[np.ndarray], windows: _Windows) -> None:
     index = NeighbourIndex(docs)
+    text = np.array([xxh3_64_intdigest(ids.tobytes()) for ids in docs], np.uint64)
     seed, following, waiting = None, 0, []
     for _ in docs:
-        while waiting and not index.unused[waiting[0]]:
-            waiting.pop(0)
+        waiting = [d for d in waiting if index.unused[d] and text[d] not in windows.held]
         if not waiting and seed is not None and windows.offset:
-            waiting = list(index.neighbours(seed))
+            waiting = [d for d in index.neighbours(seed) if text[d] not in windows.held]
         if waiting:
             chosen = waiting.pop(0)
         else:
             while not index.unused[following]:
                 following += 1
             chosen = following
+            if text[chosen] in windows.held:
+                others = index.unused[following:] & ~np.isin(text[following:], [*windows.held])
+                chosen += int(others.argmax()) if others.any() else 0
         index.unused[chosen] = False
         if windows.place(keys[chosen], docs[chosen]) or seed is None:
             seed, waiting = chosen, []
+            windows.held.clear()
+        windows.held.add(text[chosen])
 
 
 def pack_documents(docs: DataFrame, key: str, text: str, vocabulary: str, length: int = 1024) -> DataFrame:

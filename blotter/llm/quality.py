@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.tables import WHITESPACE, checkpointed
+from blotter.llm.tables import WHITESPACE, checkpointed, keeps_columns
 
 # Rows on which rules are tried before they are ordered.
 SAMPLE_ROWS = 2_000
@@ -23,13 +23,14 @@ SAMPLE_ROWS = 2_000
 WINDOW_WORDS = 3
 
 
+@keeps_columns("text")
 def text_statistics(docs: DataFrame, text: str) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words (all long).
 
     ``n_lines`` counts the lines that hold a word, ``n_dup_lines`` those of them
     that equal an earlier one. ``n_repeat_words`` counts the words that lie in a
     3-word window found twice or more, the first time included. Null, empty and
-    blank texts have 0 everywhere. Time grows with a text's length, not its square.
+    blank texts have 0 everywhere. Earlier columns of these names are replaced. Time grows with a text's length, not its square.
     """
     kept = [f"`{c}`" for c in docs.columns]
     bare = docs.withColumn("_bare", F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r")))

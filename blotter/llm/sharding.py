@@ -18,14 +18,18 @@ def balanced_shards(df: DataFrame, size: Column, order: Sequence[Column | str],
     the shard that its middle falls into, so a shard's size is off by at most
     one row at either end. Slots are gapless from 0. ``order`` should be total
     over distinct rows. Null sizes count as 0; if all sizes are 0, all rows are
-    in shard 0. An empty table stays empty.
+    in shard 0. An empty table stays empty. Earlier columns named ``shard`` or
+    ``slot`` are replaced.
     """
-    sized = df.withColumn("_size", F.coalesce(size, F.lit(0)).cast("long"))
-    placed = running_totals(sized, order, {"_before": F.col("_size")}, "_position")
+    row = F.struct(*[c for c in df.columns if c not in ("shard", "slot")]).alias("_row")
+    ordered = [(F.col(c) if isinstance(c, str) else c).alias(f"_order_{k}") for k, c in enumerate(order)]
+    sized = df.select(row, F.coalesce(size, F.lit(0)).cast("long").alias("_size"), *ordered)
+    by = [F.col(f"_order_{k}") for k in range(len(order))]
+    placed = running_totals(sized, by, {"_before": F.col("_size")}, "_position")
     middle = F.col("_before") + F.col("_size") / 2
     shard = F.when(F.col("_before_total") > 0, F.floor(middle * shards / F.col("_before_total"))).otherwise(0)
     cut = placed.withColumn("shard", F.least(shard, F.lit(shards - 1)).cast("int"))
     starts = cut.groupBy("shard").agg(F.min("_position").alias("_start"))
     return cut.join(F.broadcast(starts), "shard").select(
-        *df.columns, "shard", (F.col("_position") - F.col("_start")).alias("slot")
+        "_row.*", "shard", (F.col("_position") - F.col("_start")).alias("slot")
     )

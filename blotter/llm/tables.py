@@ -2,33 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
+import functools
+import inspect
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.session import shared_folder
+
 # What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the driver and all executors can reach, as ``spark.checkpoint.dir`` names it.
-
-    Only a single-machine session without that setting gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not (context.master == "local" or context.master.startswith("local[")):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-shared-"))
-    return context.getCheckpointDir().rstrip("/")
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, so that lost executors cost no recomputation."""
     context = df.sparkSession.sparkContext
@@ -42,6 +30,34 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def keeps_columns(*arguments: str) -> Callable:
+    """For operators that add columns to a table: keep its other columns, whatever their names.
+
+    ``arguments`` are those that name columns of the table, as a text or as the
+    keys of a mapping. Inside the operator all columns have other names, so none clashes
+    with a name that it uses. A column that it adds replaces one of the same name.
+    """
+
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(operator)
+        def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+            inside = {name: f"column_{k}" for k, name in enumerate(df.columns)}
+            call = inspect.signature(operator).bind(df.toDF(*inside.values()), *args, **kwargs)
+            for argument in arguments:
+                named = call.arguments[argument]
+                call.arguments[argument] = (
+                    inside[named] if isinstance(named, str) else {inside[name]: value for name, value in named.items()}
+                )
+            result = operator(*call.args, **call.kwargs)
+            added = [name for name in result.columns if name not in inside.values()]
+            kept = [F.col(own).alias(name) for name, own in inside.items() if name not in added]
+            return result.select(*kept, *added)
+
+        return run
+
+    return wrap
+
+
 def running_totals(
     df: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column], position: str = "position",
     exact: bool = True,

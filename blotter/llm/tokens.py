@@ -11,6 +11,9 @@ import numpy as np
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# What marks the end of a text in this family; where a text spells it out, it becomes that one id, after all others.
+SPECIAL = "<|endoftext|>"
+
 # Pieces whose ids are kept at once, which bounds a task's memory.
 KEPT_PIECES = 300_000
 
@@ -26,13 +29,13 @@ def _encoder(path: str) -> Callable[[str], list[int]]:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        return tiktoken.Encoding(
-            os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        encoding = tiktoken.Encoding(
+            os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)}
+        )
+        return lambda text: encoding.encode(text, allowed_special="all")
     from tokenizers import Tokenizer
 
     loaded = Tokenizer.from_file(path)
-    loaded.encode_special_tokens = True
     return lambda text: loaded.encode(text, add_special_tokens=False).ids
 
 
@@ -53,6 +56,8 @@ class TextEncoder:
     def __call__(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, np.uint16)
+        if SPECIAL in text:
+            return np.array(self._encode(text), np.uint16)
         first, *parts = text.split(" ")
         if len(self._pieces) > KEPT_PIECES:
             self._pieces.clear()
