@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     runtime = spark.sparkContext.getCheckpointDir()
     if runtime:
         return runtime.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master == "local" or spark.sparkContext.master.startswith("local["):
         # A single-machine session: its own disk is shared by every executor thread.
         import tempfile
 
