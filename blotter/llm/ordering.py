@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,12 @@ END_OF_DOCUMENT = 0
 ROUNDS = 4
 LAYOUT = "layout.json"
 
+# How hard sequences are compressed on their way into the shards, which aren't compressed themselves.
+ZSTD_LEVEL = 6
+
+# Bytes of staged sequences that are compressed together; sequences share many ids.
+PAGE_BYTES = 8 << 20
+
 # Texts that are tokenized before their sequences are handed on.
 TEXTS_AT_ONCE = 1_000
 
@@ -107,7 +114,10 @@ def write_training_order(
     """
     spark = docs.sparkSession
     staged = fresh_folder(spark, "sequences")
-    token_sequences(docs, key, text, vocabulary, length).write.option("compression", "zstd").parquet(staged)
+    compressed = {
+        "compression": "zstd", "parquet.compression.codec.zstd.level": ZSTD_LEVEL, "parquet.page.size": PAGE_BYTES,
+    }
+    token_sequences(docs, key, text, vocabulary, length).write.options(**compressed).parquet(staged)
     sequences = spark.read.parquet(staged)
     parts = dict(sequences.groupBy("part").count().collect())
     before = dict(zip(sorted(parts), np.cumsum([0, *(parts[p] for p in sorted(parts))]).tolist()))
@@ -118,9 +128,15 @@ def write_training_order(
     def slot(part: pd.Series, number: pd.Series) -> pd.Series:
         return pd.Series(permuted((part.map(before) + number).to_numpy(np.int64), total, seed))
 
+    @F.pandas_udf("binary")
+    def compress(ids: pd.Series) -> pd.Series:
+        codec = pa.Codec("zstd", ZSTD_LEVEL)
+        return ids.map(lambda sequence: codec.compress(sequence, asbytes=True))
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
+        codec, stride = pa.Codec("zstd"), length * layout["bytes_per_id"]
         store, path = fs.FileSystem.from_uri(folder if "://" in folder or folder[0] == "/" else f"file://{folder}")
         store.create_dir(path)
         shard, out, temporary = None, None, ""
@@ -136,16 +152,17 @@ def write_training_order(
                     close()
                     shard, temporary = number, posixpath.join(path, f".{uuid.uuid4().hex}")
                     out = store.open_output_stream(temporary)
-                out.write(b"".join(rows["ids"]))
+                out.write(b"".join(codec.decompress(ids, stride, asbytes=True) for ids in rows["ids"]))
             yield batch[["slot", "shard", "position", "bytes_crc32", "doc_ids"]]
         close()
 
     shards = -(-total // sequences_per_shard)
     placed = sequences.select(slot("part", "number").alias("slot"), "doc_ids", "ids").select(
         "slot", F.floor(F.col("slot") / sequences_per_shard).cast("int").alias("shard"),
-        (F.col("slot") % sequences_per_shard).alias("position"), F.crc32("ids").alias("bytes_crc32"), "doc_ids", "ids",
+        (F.col("slot") % sequences_per_shard).alias("position"), F.crc32("ids").alias("bytes_crc32"), "doc_ids",
+        compress("ids").alias("ids"),
     )
-    ranges = placed.repartitionByRange(max(shards, 1), "shard").sortWithinPartitions("slot")
+    ranges = placed.repartitionById(max(shards, 1), "shard").sortWithinPartitions("slot")
     written = checkpointed(
         ranges.mapInPandas(write, "slot long, shard int, position long, bytes_crc32 long, doc_ids array<long>")
     )
