@@ -236,3 +236,19 @@ def test_connected_groups_equal_a_plain_search(spark, shape):
                 expected[a] = expected[b] = min(expected[a], expected[b])
     found = components.connected_groups(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
     assert sorted(map(tuple, found)) == sorted(expected.items())
+
+
+def test_similar_lines_around_a_common_passage_are_found(spark):
+    """Long lines share most long words but are mostly not similar; nine in ten copies with edited words still go."""
+    rng, passage = random.Random(8), words(9_000, 40)
+    originals = [f"{passage} {words(10_000 + k, 40)}" for k in range(150)]
+    copies = []
+    for k, line in enumerate(originals):
+        copy = line.split()
+        for place in rng.sample(range(len(copy)), 5):
+            copy[place] = words(50_000 + 10 * k + place, 1) + "x"
+        copies.append(" ".join(copy))
+    table = spark.createDataFrame(list(enumerate(originals + copies)), "doc_id long, text string")
+    removed = {r.doc_id for r in lines.repeated_lines(table, "doc_id", "text").collect() if r.removed}
+    assert not removed & set(range(150))
+    assert len(removed) >= 135
