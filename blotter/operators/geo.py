@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import pixel_x, pixel_y
@@ -29,17 +29,19 @@ from blotter.session import ensure_checkpoint_dir
 CELLS_PER_RADIUS = 4
 
 
-def _in_reach(markers: DataFrame, others: DataFrame, radius_px: float) -> DataFrame:
-    """Pairs of a marker and one of ``others`` (with the prefix ``other_``) at most a radius apart at their zoom."""
+def _in_reach(markers: DataFrame, others: DataFrame, radius_px: float, how: str, *conditions: Column) -> DataFrame:
+    """Join markers with those of ``others`` (with the prefix ``other_``) at most a radius apart at their zoom.
+
+    Both sides grow with the map, so both are shuffled and none is sent whole to all executors.
+    """
     tile = [F.floor(F.col(c) / radius_px) for c in ("px", "py")]
-    around = F.sequence(F.lit(-1), F.lit(1))
-    looking = markers.select("*", tile[0].alias("_x"), tile[1].alias("_y"))
-    looking = looking.withColumn("_x", F.explode(F.transform(around, lambda d: F.col("_x") + d)))
-    looking = looking.withColumn("_y", F.explode(F.transform(around, lambda d: F.col("_y") + d)))
-    held = others.select("zoom", tile[0].alias("_x"), tile[1].alias("_y"), *[F.col(c).alias(f"other_{c}") for c in ("fx", "fy", "count", "px", "py")])
-    distance = F.hypot(F.col("px") - F.col("other_px"), F.col("py") - F.col("other_py"))
-    pairs = looking.join(held, ["zoom", "_x", "_y"]).withColumn("distance", distance)
-    return pairs.where(F.col("distance") <= radius_px).drop("_x", "_y")
+    looking = markers.withColumn("_tile", F.struct("zoom", tile[0].alias("x"), tile[1].alias("y")))
+    around = F.expr("flatten(transform(sequence(-1, 1), i -> transform(sequence(-1, 1), j -> struct(zoom, x + i as x, y + j as y))))")
+    held = others.select("*", tile[0].alias("x"), tile[1].alias("y")).select(
+        F.explode(around).alias("_other_tile"), *[F.col(c).alias(f"other_{c}") for c in ("fx", "fy", "count", "px", "py")]
+    )
+    near = F.hypot(F.col("px") - F.col("other_px"), F.col("py") - F.col("other_py")) <= radius_px
+    return looking.join(held.hint("merge"), [F.col("_tile") == F.col("_other_tile"), near, *conditions], how).drop("_tile", "_other_tile")
 
 
 def _fine_cells(points: DataFrame, lat: str, lon: str, zooms: list[int], radius_px: float) -> DataFrame:
@@ -71,18 +73,16 @@ def marker_clusters(
     """
     ensure_checkpoint_dir(points.sparkSession)
     markers = _fine_cells(points, lat, lon, sorted(set(zooms)), radius_px).checkpoint()
-    key = ["zoom", "fx", "fy"]
     # Ties go by cell, so that one of any two markers always outweighs the other.
     heavier = F.struct("other_count", "other_fx", "other_fy") > F.struct("count", "fx", "fy")
     undecided, centres = markers, markers.limit(0)
     while not undecided.isEmpty():
-        beaten = _in_reach(undecided, undecided, radius_px).where(heavier).select(*key).distinct()
-        new = undecided.join(beaten, key, "left_anti").checkpoint()
-        reached = _in_reach(undecided, new, radius_px).select(*key).distinct()
-        undecided = undecided.join(reached, key, "left_anti").checkpoint()
+        new = _in_reach(undecided, undecided, radius_px, "left_anti", heavier).checkpoint()
+        undecided = _in_reach(undecided, new, radius_px, "left_anti").checkpoint()
         centres = centres.unionByName(new)
-    nearest = Window.partitionBy(*key).orderBy("distance", "other_fx", "other_fy")
-    joined = _in_reach(markers, centres, radius_px).withColumn("_rank", F.row_number().over(nearest)).where("_rank = 1")
+    distance = F.hypot(F.col("px") - F.col("other_px"), F.col("py") - F.col("other_py"))
+    nearest = Window.partitionBy("zoom", "fx", "fy").orderBy(distance, "other_fx", "other_fy")
+    joined = _in_reach(markers, centres, radius_px, "inner").withColumn("_rank", F.row_number().over(nearest)).where("_rank = 1")
     return joined.groupBy("zoom", F.col("other_fx").alias("cluster_x"), F.col("other_fy").alias("cluster_y")).agg(
         F.sum("count").alias("count"), (F.sum("lat") / F.sum("count")).alias("lat"), (F.sum("lon") / F.sum("count")).alias("lon")
     )

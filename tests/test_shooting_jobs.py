@@ -124,6 +124,19 @@ def test_two_markers_a_pixel_apart_share_a_cluster_wherever_they_lie(spark):
     assert len(found) == 40 and {r["count"] for r in found} == {2}
 
 
+def test_marker_clusters_send_no_table_through_the_driver(spark, monkeypatch):
+    from blotter.operators.geo import marker_clusters
+
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or checkpoint(df))
+    # So few points that Spark would rather send them to all executors.
+    points = spark.range(2).selectExpr("40.7 + id / 10 as lat", "id / 10 - 74 as lon")
+    plans.append(marker_clusters(points, "lat", "lon", zooms=[3, 12])._jdf.queryExecution().toString())
+    assert len(plans) > 3 and "SortMergeJoin" in plans[-1]
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_rerunning_the_same_delivery_does_not_duplicate(spark, odd):
     from blotter.session import workspace
 
