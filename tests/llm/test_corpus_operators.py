@@ -252,3 +252,14 @@ def test_similar_lines_around_a_common_passage_are_found(spark):
     removed = {r.doc_id for r in lines.repeated_lines(table, "doc_id", "text").collect() if r.removed}
     assert not removed & set(range(150))
     assert len(removed) >= 135
+
+
+def test_no_similar_line_is_missed_in_a_crowd_of_lines_with_the_same_long_words(spark):
+    """The lines share 15 long words, so all meet in the same places, but only a line and its copy are similar."""
+    rng, shared = random.Random(9), " ".join(f"{w}{'x' * 20}" for w in words(9_100, 15).split())
+    originals = [f"{shared} {words(20_000 + k, 10)}" for k in range(600)]
+    copies = [" ".join([*line.split()[:20], *words(60_000 + k, 5).split()]) for k, line in enumerate(originals)]
+    rng.shuffle(copies)
+    table = spark.createDataFrame(list(enumerate(originals + copies)), "doc_id long, text string")
+    removed = {r.doc_id for r in lines.repeated_lines(table, "doc_id", "text").collect() if r.removed}
+    assert removed == set(range(600, 1_200))
