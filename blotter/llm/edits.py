@@ -8,13 +8,15 @@ it, so their edit distance becomes a Hamming distance between the embeddings.
 
 The fingerprint samples the embedding at shared random places, spread evenly
 over its whole length. Groups of sampled digits serve as bands: documents that
-agree in one are compared by their whole fingerprints.
+agree in one are compared by their whole fingerprints. The more documents there
+are, the more digits a band has, so that few unrelated ones agree in it by chance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -43,8 +45,13 @@ CHARACTERS_ALONE = 500_000
 # Two digits of unrelated texts still agree by chance, as hashes do and because letters repeat.
 CHANCE = 1 / 16
 
-BANDS = 16
+# A band has at least so many digits, and as many more as keep unrelated texts apart: letters repeat, so
+# with every further digit about one in eight of them still agrees.
 BAND_DIGITS = 6
+AGREE_BY_CHANCE = 8
+
+# There are so many bands that this share of the pairs of the least likeness agrees in none of them.
+MISSED = 0.0045
 
 
 def _shared_randomness() -> tuple[np.ndarray, np.ndarray]:
@@ -155,6 +162,31 @@ def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.clip(((one == other).mean(axis=-1) - CHANCE) / (1 - CHANCE), 0, 1)
 
 
+def _bands(texts: int, least_likeness: float) -> np.ndarray:
+    """The digits of each band, one row per band, for so many different fingerprints."""
+    size = min(max(BAND_DIGITS, ceil(log(max(texts, 1), AGREE_BY_CHANCE)) + 2), SAMPLES)
+    agree = (least_likeness + (1 - least_likeness) * CHANCE) ** size
+    count = ceil(log(MISSED) / log1p(-agree)) if agree < 1 else 1
+    random = np.random.default_rng(SEED)
+    # Bands share no digit as long as there are enough of them.
+    rounds = [random.permutation(SAMPLES)[: SAMPLES // size * size] for _ in range(0, count, SAMPLES // size)]
+    return np.concatenate(rounds)[: count * size].reshape(count, size)
+
+
+def band_column(column: str, bands: np.ndarray):
+    """Column with one number for each band of a fingerprint, equal if all of the band's digits are."""
+
+    @F.pandas_udf("array<long>")
+    def of(values: pd.Series) -> pd.Series:
+        digits = unpacked(values)
+        found = np.tile(np.arange(len(bands), dtype=np.int64), (len(values), 1))
+        for place in bands.T:
+            found = found * 16 + digits[:, place]
+        return pd.Series(list(found))
+
+    return of(F.col(column))
+
+
 def edit_duplicates(prints: DataFrame, key: str, column: str, least_likeness: float = 0.8) -> DataFrame:
     """Add ``group_id`` to each row of ``prints``: the lowest key in reach over links.
 
@@ -162,12 +194,9 @@ def edit_duplicates(prints: DataFrame, key: str, column: str, least_likeness: fl
     least so much alike as a whole. Equal fingerprints always share a group.
     """
     known = checkpointed(prints.groupBy(F.col(column).alias("value")).agg(F.min(key).alias("_first")))
-    starts = np.random.default_rng(SEED).permutation(SAMPLES)[: BANDS * BAND_DIGITS].reshape(BANDS, BAND_DIGITS) + 1
-    bands = [
-        F.xxhash64(F.lit(n), *[F.substring(F.hex("value"), int(digit), 1) for digit in band]) for n, band in enumerate(starts)
-    ]
+    bands = band_column("value", _bands(known.count(), least_likeness))
     node = F.xxhash64("value").alias("node")
-    placed = known.select(node, F.explode(F.array(*bands)).alias("bucket"))
+    placed = known.select(node, F.explode(bands).alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     met = placed.join(shared, "bucket").join(known.select(node, "value"), "node").select("bucket", "node", "value")
     links = bucket_links(met, unpacked, lambda one, other: likeness(one, other) >= least_likeness)

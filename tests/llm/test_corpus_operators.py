@@ -206,6 +206,20 @@ def test_fingerprint_digits_follow_edits():
     assert (edits.unpacked(edits.packed(prints)) == prints).all()
 
 
+def test_alike_texts_share_a_band_and_few_others_do():
+    """With eight equally likely digits, unrelated texts agree as often as real ones do."""
+    rng = np.random.default_rng(5)
+    prints = rng.integers(0, 8, (40_000, edits.SAMPLES), np.uint8)
+    bands = edits._bands(len(prints), 0.8)
+    met = np.zeros(len(prints), bool)
+    for band in bands:
+        _, at, times = np.unique(prints[:, band] @ (8 ** np.arange(len(band))), return_inverse=True, return_counts=True)
+        met |= times[at] > 1
+    assert met.mean() < 0.1
+    agreeing = rng.random(prints.shape) < 0.8 + 0.2 * edits.CHANCE
+    assert np.any([agreeing[:, band].all(axis=1) for band in bands], axis=0).mean() > 0.99
+
+
 def test_urls_are_judged_by_the_entries_of_their_day(spark):
     entries = spark.createDataFrame(
         [("bad.example", "block", 10), ("bad.example", "remove", 20), ("bad.example/ok", "allow", 5), (None, "block", 1)],
