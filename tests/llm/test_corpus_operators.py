@@ -277,3 +277,16 @@ def test_no_similar_line_is_missed_in_a_crowd_of_lines_with_the_same_long_words(
     table = spark.createDataFrame(list(enumerate(originals + copies)), "doc_id long, text string")
     removed = {r.doc_id for r in lines.repeated_lines(table, "doc_id", "text").collect() if r.removed}
     assert removed == set(range(600, 1_200))
+
+
+def test_lines_around_a_common_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Of 400 lines with the same 35 long words, only each copy and its original are worth a comparison."""
+    passage = " ".join(f"{w}{'x' * 20}" for w in words(9_200, 35).split())
+    originals = [f"{passage} {words(70_000 + k, 25)}" for k in range(200)]
+    copies = [f"{line.rsplit(' ', 6)[0]} {words(80_000 + k, 6)}" for k, line in enumerate(originals)]
+    compared, similar = [], lines._similar
+    monkeypatch.setattr(lines, "_similar", lambda links, *rest: compared.append(links.count()) or similar(links, *rest))
+    table = spark.createDataFrame(list(enumerate(originals + copies)), "doc_id long, text string")
+    removed = {r.doc_id for r in lines.repeated_lines(table, "doc_id", "text").collect() if r.removed}
+    assert removed == set(range(200, 400))
+    assert sum(compared) < 10 * 400
