@@ -7,7 +7,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from blotter.llm import components, edits, lines, mixing, ordering, packing, quality, sharding, simhash, tokens, toxicity, urls
@@ -150,6 +152,36 @@ def test_every_line_with_few_edited_words_is_removed(spark):
     assert {r.doc_id: bool(r.removed) for r in found} == expected
 
 
+def test_a_word_has_one_number_wherever_it_stands():
+    texts = [b"one (two) three", b"", b"-- three\ttwo", b"x " * 70_000 + b"two", b"one,"]
+    found = list(lines._words(pa.array([b"not read", *texts])[1:]))
+    numbers, sizes = np.concatenate([n for n, _ in found]), np.concatenate([n for _, n in found])
+    assert list(sizes) == [3, 0, 3, 70_001, 1]
+    assert numbers[0] == numbers[-1] and numbers[1] == numbers[5] == numbers[-2] and numbers[2] == numbers[4]
+    assert len(set(numbers)) == 5
+
+
+def test_long_lines_have_few_buckets(spark):
+    table = spark.createDataFrame([(words(90_000 + k, 25 + k % 40),) for k in range(200)], "line string")
+    sketches = table.select(F.explode(lines._sketches("line")).alias("_sketch"))
+    assert sketches.select(F.avg(F.size(lines._buckets()))).first()[0] < 15
+
+
+def test_lines_that_share_long_words_with_few_others_are_searched_once(spark, monkeypatch):
+    """Six lines each have the same five long words; only the last is a near copy of the first."""
+    texts = []
+    for group in range(30):
+        shared = " ".join(f"{w}{'x' * 20}" for w in words(91_000 + group, 5).split())
+        texts += [f"{shared} {words(92_000 + 10 * group + k, 15)}" for k in range(5)]
+        texts.append(f"{texts[-5].rsplit(' ', 2)[0]} {words(93_000 + group, 2)}")
+    searched, search = [], lines._unconnected
+    monkeypatch.setattr(lines, "_unconnected", lambda rooted, *rest: searched.append(rooted.count()) or search(rooted, *rest))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r.doc_id for r in lines.repeated_lines(table, "doc_id", "text").collect() if r.removed}
+    assert removed == set(range(5, 180, 6))
+    assert sum(searched) == 0
+
+
 def test_lines_of_short_words_and_tabs_are_compared(spark):
     texts = [
         "we had to go on and so did he", "We had to go on, and so did he!", "a\tb2\tc3\td4\te5\tf6", "a\tb2\tc3\td4\te5\tf6",
