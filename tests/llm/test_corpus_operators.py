@@ -182,6 +182,14 @@ def test_lines_that_share_long_words_with_few_others_are_searched_once(spark, mo
     assert sum(searched) == 0
 
 
+def test_texts_stay_in_place_when_lines_are_removed(spark, capsys):
+    line = words(94_000, 12)
+    found = lines.repeated_lines(spark.createDataFrame([(1, line), (2, line)], "doc_id long, text string"), "doc_id", "text")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_lines_of_short_words_and_tabs_are_compared(spark):
     texts = [
         "we had to go on and so did he", "We had to go on, and so did he!", "a\tb2\tc3\td4\te5\tf6", "a\tb2\tc3\td4\te5\tf6",
